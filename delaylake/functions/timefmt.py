@@ -13,7 +13,7 @@ MAX_EPOCH_SECOND = 253402300799
 
 def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock reading of an instant, as ``timestamp_ntz``."""
-    return F.convert_timezone(F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
 
 
 def utc_text(ts: Column, pattern: str) -> Column:
