@@ -23,7 +23,8 @@ from delaylake.sources.layers import read_layer
 from delaylake.sources.tables import read_table
 
 
-def _gold(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
+def gold_layer(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
+    """Build bronze, silver and gold from the landed messages under a new run folder; (gold, folder)."""
     root = run_folder(spark, job)
     paths = LakePaths.under(root)
     build_bronze(read_table(spark, data_dir, "station_messages"), paths.bronze)
@@ -39,7 +40,7 @@ def default_run_ts(spark: SparkSession, data_dir: str) -> dt.datetime:
 
 def fit_station_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slope and intercept of avg_delay on num_events over every gold row, and the rows used."""
-    gold, _ = _gold(spark, data_dir, "fit-station")
+    gold, _ = gold_layer(spark, data_dir, "fit-station")
     model = models.fit_delay_model(gold)
     slope, intercept = models.line_coefficients(model)
     rows = gold.count()
@@ -48,14 +49,14 @@ def fit_station_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_model_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute error of the station model on its own training rows."""
-    gold, _ = _gold(spark, data_dir, "mae-station")
+    gold, _ = gold_layer(spark, data_dir, "mae-station")
     return models.evaluate_mae(models.fit_delay_model(gold), gold)
 
 
 def station_model_metrics(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """The latest-metrics record of one training run, written as JSON and read back."""
     run_ts = run_ts or default_run_ts(spark, data_dir)
-    gold, root = _gold(spark, data_dir, "metrics-station")
+    gold, root = gold_layer(spark, data_dir, "metrics-station")
     mae = models.evaluate_mae(models.fit_delay_model(gold), gold).first()["mae"]
     path = f"{root}/metrics"
     write_json_record(rt.metrics_record(spark, mae, run_ts), path)
@@ -70,7 +71,7 @@ def retrain_station_model(
 ) -> DataFrame:
     """One daily retraining run; returns the run row appended to the log."""
     run_ts = run_ts or default_run_ts(spark, data_dir)
-    gold, root = _gold(spark, data_dir, "retrain-station")
+    gold, root = gold_layer(spark, data_dir, "retrain-station")
     artifact_path = artifact_path or f"{root}/models/station_delay_model"
     return rt.retrain(gold, artifact_path, f"{root}/metrics", f"{root}/model_runs", run_ts)
 
@@ -78,7 +79,7 @@ def retrain_station_model(
 def append_model_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """The run log after one more retraining run is appended to it; earlier rows untouched."""
     run_ts = run_ts or default_run_ts(spark, data_dir)
-    gold, root = _gold(spark, data_dir, "append-run")
+    gold, root = gold_layer(spark, data_dir, "append-run")
     log_path = f"{root}/model_runs"
     append_layer(read_table(spark, data_dir, "model_runs"), log_path)
     rt.retrain(gold, f"{root}/models/station_delay_model", f"{root}/metrics", log_path, run_ts)
@@ -92,7 +93,7 @@ def latest_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_station_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted mean delay for every request, from the saved and reloaded station model."""
-    gold, root = _gold(spark, data_dir, "predict-station")
+    gold, root = gold_layer(spark, data_dir, "predict-station")
     path = f"{root}/models/station_delay_model"
     models.save_model(models.fit_delay_model(gold), path)
     model = models.load_model(path)

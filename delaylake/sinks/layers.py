@@ -32,6 +32,7 @@ def append_stream(
     checkpoint: str,
     trigger: dict | None = None,
     query_name: str | None = None,
+    partition_by: list[str] | None = None,
 ) -> StreamingQuery:
     """Append a stream to a Parquet folder, resuming from ``checkpoint``.
 
@@ -57,6 +58,8 @@ def append_stream(
         .outputMode("append")
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
     return writer.start()
