@@ -36,13 +36,16 @@ def parse_events(df: DataFrame, value: str = "value", keep: list[str] | None = N
     keep = keep if keep is not None else [c for c in df.columns if c != value]
     parsed = df.select(*keep, jf.parse_object(decode_value(value), STATION_FIELDS).alias("_msg"))
     msg = F.col("_msg")
-    return parsed.select(
-        *keep,
+    fields = F.struct(
         jf.text_or_number(msg["station"]).alias("station"),
         jf.int32(msg["delay_minutes"]).alias("delay_minutes"),
         jf.double_or_nan_text(msg["timestamp"]).alias("timestamp"),
         jf.is_object(msg).alias("is_object"),
     )
+    # The one-row generator is an optimizer boundary: filters on the parsed
+    # fields stay above it instead of being rewritten into copies of the
+    # JSON parse, so every body is parsed exactly once.
+    return parsed.select(*keep, F.inline(F.array(fields)))
 
 
 def reject_reason() -> Column:
