@@ -121,3 +121,16 @@ def route_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_hour_features_keep_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route-hour delay features where on-time (zero-delay) trips count in the mean and maximum."""
     return build_route_hour_features(spark, data_dir, "route-hour-keep-zero", keep_zero_delay=True)
+
+
+def feed_decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed snapshots that do not decode, with the decoder's error text, for re-fetching."""
+    decoded = feeds.decode_feed(_snapshots(spark, data_dir))
+    return decoded.where(~F.col("decoded")).select("snapshot_id", "feed_kind", "fetched_at", "decode_error")
+
+
+def feed_event_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized events that fail the event contract, kept apart from the valid ones, with their violations."""
+    path = f"{run_folder(spark, 'feed-violations')}/events"
+    write_normalized_events(_snapshots(spark, data_dir), path)
+    return read_events(spark, path, valid=False)

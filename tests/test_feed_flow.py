@@ -71,3 +71,32 @@ def test_publish_round_trip(spark, small):
                                              "stop_id", "delay_seconds", "cause", "effect"])
                       + (json.dumps(obj["raw"], sort_keys=True),))
     assert_same_multiset(parsed, ref.raw_as_json(expected), context="publish")
+
+
+def test_decode_failures(spark, feed_dir):
+    got = spark_rows(fj.feed_decode_failures(spark, feed_dir), ["snapshot_id", "decode_error"])
+    expected_ids = sorted(r[0] for r in ref.decode_rows(feed_dir) if not r[3])
+    assert sorted(r[0] for r in got) == expected_ids
+    assert all(r[1] for r in got)
+
+
+def test_event_violations_empty_on_clean_events(spark, small):
+    assert fj.feed_event_violations(spark, small).count() == 0
+
+
+def test_contract_checks_in_order(spark):
+    from delaylake.operators.feeds import check_event_contract
+
+    # Made-up events for the test: one clean, one breaking every check.
+    rows = [
+        ("TRIP_UPDATE", "2026-01-01T00:00:00+00:00", "abc", None, None, None, "5", None, None, '{"k": "v"}'),
+        ("BUS", None, None, None, None, None, "1.5", None, None, "[1]"),
+        ("SERVICE_ALERT", "yesterday", "", None, None, None, None, None, None, "{}"),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "event_type string, feed_timestamp_utc string, entity_id string, trip_id string, route_id string, "
+        "stop_id string, delay_seconds string, cause string, effect string, raw string",
+    )
+    got = [r["violations"] for r in check_event_contract(df).collect()]
+    assert got == [[], ["event_type", "feed_timestamp_utc", "entity_id", "raw", "delay_seconds"], []]
