@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from delaylake.executors import ensure_importable
 from delaylake.functions.timefmt import iso_seconds_offset
 
 TRIP_FEED = "trip_updates"
@@ -97,6 +98,7 @@ def decode_feed(snapshots: DataFrame) -> DataFrame:
     ``entity_count``; ``entity`` (array of entity structs, unset parts NULL).
     A snapshot that does not decode keeps its row with ``decoded = false``.
     """
+    ensure_importable(snapshots.sparkSession)
     cols = snapshots.select(*_PASS_THROUGH, "content")
     return cols.mapInArrow(_decode_batches, DECODED_FEED_SCHEMA)
 
