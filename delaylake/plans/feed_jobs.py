@@ -7,6 +7,8 @@ twice and later stages read plain Parquet columns.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from delaylake.sinks.messages import encode_messages, publish_events
 from delaylake.sources.layers import read_layer
 from delaylake.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 EVENT_SCHEMA = (
     "event_type string, feed_timestamp_utc string, entity_id string, trip_id string, route_id string, "
     "stop_id string, delay_seconds int, cause string, effect string, raw string, violations array<string>"
@@ -84,12 +88,29 @@ def normalize_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return _normalized(spark, data_dir, "normalize-feeds")
 
 
+def publish_valid_events(spark: SparkSession, events_path: str, sink_options: dict) -> tuple[int, DataFrame]:
+    """Publish the valid events of a normalized-events folder; (messages published, per-poll counts).
+
+    The per-poll counts are one row per fetch time of the published events
+    (``feed_timestamp_utc``, ``tu_events``, ``alert_events``, ``published``).
+    """
+    valid = read_events(spark, events_path, valid=True)
+    published = publish_events(feed_messages(valid), sink_options)
+    per_poll = valid.groupBy("feed_timestamp_utc").agg(
+        F.count_if(F.col("event_type") == feeds.TRIP_UPDATE).alias("tu_events"),
+        F.count_if(F.col("event_type") == feeds.SERVICE_ALERT).alias("alert_events"),
+        F.count(F.lit(1)).alias("published"),
+    )
+    log.info("published %d feed events", published)
+    return published, per_poll
+
+
 def publish_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid events as keyed JSON messages (key entity_id), written to a folder; returns the messages."""
     root = run_folder(spark, "publish-feeds")
     write_normalized_events(_snapshots(spark, data_dir), f"{root}/events")
-    messages = feed_messages(read_events(spark, f"{root}/events", valid=True))
-    publish_events(messages, {"format": "files", "path": f"{root}/published"})
+    _, per_poll = publish_valid_events(spark, f"{root}/events", {"format": "files", "path": f"{root}/published"})
+    overwrite_layer(per_poll, f"{root}/published_per_poll")
     return spark.read.schema("key string, value string").json(f"{root}/published")
 
 

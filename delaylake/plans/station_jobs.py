@@ -12,11 +12,11 @@ tables; the test suite compares each job with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from delaylake.operators import events, metrics, quality
 from delaylake.plans import station as lake
 from delaylake.plans.workspace import run_folder
+from delaylake.sinks.messages import encode_messages, publish_events
 from delaylake.sources.layers import read_layer
 from delaylake.sources.tables import read_table
 
@@ -114,11 +114,17 @@ def refresh_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_station_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver events as topic messages: no key, a JSON body with the three event fields."""
-    from delaylake.sinks.messages import encode_messages
+    """Silver events republished as topic messages (no key, JSON body of the three event fields).
 
-    paths = _built_lake(spark, data_dir, "encode", "silver")
-    return encode_messages(read_layer(spark, paths.silver), events.STATION_FIELDS)
+    Offline the messages go to a folder; the folder is read back.
+    """
+    root = run_folder(spark, "encode")
+    paths = lake.LakePaths.under(root)
+    lake.build_bronze(_messages(spark, data_dir), paths.bronze)
+    lake.build_silver(spark, paths.bronze, paths.silver)
+    messages = encode_messages(read_layer(spark, paths.silver), events.STATION_FIELDS)
+    publish_events(messages, {"format": "files", "path": f"{root}/published"})
+    return spark.read.schema("key string, value string").json(f"{root}/published")
 
 
 # --- The same results in DuckDB SQL over the raw tables -------------------------------------
