@@ -129,6 +129,24 @@ def json_payload(*cols: str) -> Column:
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
+def with_feed_timestamp(df: DataFrame, fetched_at: str = "fetched_at") -> DataFrame:
+    """Add ``feed_timestamp_utc``: the fetch time (never the header time) as ``yyyy-MM-ddTHH:mm:ss+00:00``."""
+    return df.withColumn("feed_timestamp_utc", iso_seconds_offset(F.col(fetched_at)))
+
+
+def with_raw_payload(events: DataFrame) -> DataFrame:
+    """Add ``raw``: the extracted fields as a JSON object, NULLs kept.
+
+    Trip updates carry trip, route, stop and delay; alerts carry cause and
+    effect. It is not the whole entity.
+    """
+    trip_raw = json_payload("trip_id", "route_id", "stop_id", "delay_seconds")
+    alert_raw = json_payload("cause", "effect")
+    return events.withColumn(
+        "raw", F.when(F.col("event_type") == TRIP_UPDATE, trip_raw).when(F.col("event_type") == SERVICE_ALERT, alert_raw)
+    )
+
+
 def trip_update_events(entities: DataFrame, keep_zero_delay: bool = False) -> DataFrame:
     """One TRIP_UPDATE event per trip-update entity.
 
@@ -141,9 +159,9 @@ def trip_update_events(entities: DataFrame, keep_zero_delay: bool = False) -> Da
     first = F.get(tu["stop_time_update"], 0)
     arrival_delay = first["arrival"]["delay"]
     delay = arrival_delay if keep_zero_delay else F.when(arrival_delay != 0, arrival_delay)
-    events = entities.where(F.col("part") == "trip_update").select(
+    events = with_feed_timestamp(entities.where(F.col("part") == "trip_update")).select(
         F.lit(TRIP_UPDATE).alias("event_type"),
-        iso_seconds_offset(F.col("fetched_at")).alias("feed_timestamp_utc"),
+        "feed_timestamp_utc",
         F.col("entity.id").alias("entity_id"),
         F.nullif(tu["trip"]["trip_id"], F.lit("")).alias("trip_id"),
         F.nullif(tu["trip"]["route_id"], F.lit("")).alias("route_id"),
@@ -152,15 +170,15 @@ def trip_update_events(entities: DataFrame, keep_zero_delay: bool = False) -> Da
         _null_str().alias("cause"),
         _null_str().alias("effect"),
     )
-    return events.withColumn("raw", json_payload("trip_id", "route_id", "stop_id", "delay_seconds"))
+    return with_raw_payload(events)
 
 
 def service_alert_events(entities: DataFrame) -> DataFrame:
     """One SERVICE_ALERT event per alert entity; cause and effect are enum numbers as text."""
     alert = F.col("entity.alert")
-    events = entities.where(F.col("part") == "alert").select(
+    events = with_feed_timestamp(entities.where(F.col("part") == "alert")).select(
         F.lit(SERVICE_ALERT).alias("event_type"),
-        iso_seconds_offset(F.col("fetched_at")).alias("feed_timestamp_utc"),
+        "feed_timestamp_utc",
         F.col("entity.id").alias("entity_id"),
         _null_str().alias("trip_id"),
         _null_str().alias("route_id"),
@@ -169,7 +187,7 @@ def service_alert_events(entities: DataFrame) -> DataFrame:
         alert["cause"].cast("string").alias("cause"),
         alert["effect"].cast("string").alias("effect"),
     )
-    return events.withColumn("raw", json_payload("cause", "effect"))
+    return with_raw_payload(events)
 
 
 def union_events(*frames: DataFrame) -> DataFrame:

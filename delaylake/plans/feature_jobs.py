@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from delaylake.operators import models
 from delaylake.plans.feed_jobs import build_route_hour_features
 from delaylake.plans.workspace import run_folder
-from delaylake.sinks.files import write_csv
+from delaylake.sinks.files import write_scored_csv
 from delaylake.sources.feature_csv import read_features_csv
 from delaylake.sources.tables import WAREHOUSE_FEATURE_SCHEMA, read_table
 
@@ -51,7 +51,7 @@ def score_route_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     artifact = f"{root}/models/route_hour_formula_model"
     fit_and_save(_history(spark, data_dir), artifact)
     scored = models.score_features(models.load_model(artifact), _history(spark, data_dir))
-    write_csv(scored, f"{root}/scored")
+    write_scored_csv(scored, f"{root}/scored")
     return read_features_csv(spark, f"{root}/scored", SCORED_SCHEMA)
 
 
@@ -62,7 +62,7 @@ def route_hour_model_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame
     fit_and_save(_history(spark, data_dir), artifact)
     fresh = build_route_hour_features(spark, data_dir, "route-hour-e2e-features", keep_zero_delay=False)
     scored = models.score_features(models.load_model(artifact), fresh)
-    write_csv(scored, f"{root}/scored")
+    write_scored_csv(scored, f"{root}/scored")
     return read_features_csv(spark, f"{root}/scored", FRESH_SCORED_SCHEMA)
 
 

@@ -16,7 +16,6 @@ from delaylake.operators import models
 from delaylake.plans import retrain as rt
 from delaylake.plans.station import LakePaths, build_bronze, build_gold, build_silver
 from delaylake.plans.station_jobs import STATION_GOLD_SQL
-from delaylake.sinks.files import write_json_record
 from delaylake.plans.workspace import run_folder
 from delaylake.sinks.layers import append_layer
 from delaylake.sources.layers import read_layer
@@ -59,7 +58,7 @@ def station_model_metrics(spark: SparkSession, data_dir: str, run_ts: dt.datetim
     gold, root = gold_layer(spark, data_dir, "metrics-station")
     mae = models.evaluate_mae(models.fit_delay_model(gold), gold).first()["mae"]
     path = f"{root}/metrics"
-    write_json_record(rt.metrics_record(spark, mae, run_ts), path)
+    rt.write_metrics(spark, mae, run_ts, path)
     return spark.read.schema("mae double, timestamp string").json(path)
 
 

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylake.operators.feeds import route_hour_features
-from delaylake.operators.warehouse import ROUTE_HOUR_TABLE, conform_to_schema
+from delaylake.operators.warehouse import ROUTE_HOUR_TABLE
 from delaylake.plans.feed_jobs import read_events, write_normalized_events
 from delaylake.plans.station import LakePaths, build_bronze, build_gold, build_silver
 from delaylake.plans.station_jobs import STATION_GOLD_SQL
 from delaylake.plans.workspace import run_folder
-from delaylake.sinks.warehouse import ROUTE_HOUR_COLUMN_TYPES, load_warehouse
+from delaylake.sinks.warehouse import ROUTE_HOUR_COLUMN_TYPES, load_warehouse, load_warehouse_typed
 from delaylake.sources.layers import read_layer
 from delaylake.sources.tables import read_table
 
@@ -70,8 +70,8 @@ def load_gold_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_route_hour_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warehouse feature row conformed and appended to a newly created typed table, read back."""
     options = warehouse_options(spark)
-    conformed = conform_to_schema(read_table(spark, data_dir, "warehouse_features"), ROUTE_HOUR_TABLE)
-    load_warehouse(conformed, options, "route_hour_features", column_types=ROUTE_HOUR_COLUMN_TYPES)
+    rows = read_table(spark, data_dir, "warehouse_features")
+    load_warehouse_typed(rows, options, "route_hour_features", ROUTE_HOUR_TABLE, ROUTE_HOUR_COLUMN_TYPES)
     back = _lower(read_table_back(spark, options, "route_hour_features"))
     return back.select(*[F.col(n).cast(t).alias(n) for n, t in ROUTE_HOUR_TABLE])
 
@@ -80,9 +80,9 @@ def feeds_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed feeds normalized, aggregated into route-hour features, conformed and appended to the warehouse."""
     root = run_folder(spark, "feeds-to-warehouse")
     write_normalized_events(read_table(spark, data_dir, "feed_snapshots"), f"{root}/events")
-    features = conform_to_schema(route_hour_features(read_events(spark, f"{root}/events")), ROUTE_HOUR_TABLE)
+    features = route_hour_features(read_events(spark, f"{root}/events"))
     options = warehouse_options(spark)
-    load_warehouse(features, options, "route_hour_features", column_types=ROUTE_HOUR_COLUMN_TYPES)
+    load_warehouse_typed(features, options, "route_hour_features", ROUTE_HOUR_TABLE, ROUTE_HOUR_COLUMN_TYPES)
     back = _lower(read_table_back(spark, options, "route_hour_features"))
     return back.select(*[F.col(n).cast(t).alias(n) for n, t in ROUTE_HOUR_TABLE])
 

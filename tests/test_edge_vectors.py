@@ -236,3 +236,18 @@ def test_times_do_not_depend_on_session_zone(spark):
         assert bronze.select(F.unix_seconds("event_time")).first()[0] == 1767225600
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_raw_feed_files(spark, tmp_path):
+    from delaylake.sources.feed_files import read_feed_files
+
+    (tmp_path / "a.pb").write_bytes(_feed([_tu("x", [("P", 12, None)]), _alert("skip", cause=2)]))
+    (tmp_path / "b.pb").write_bytes(_feed([_tu("y", [("Q", 0, None)])])[:-2])
+    (tmp_path / "notes.txt").write_text("not a feed")
+    snapshots = read_feed_files(spark, str(tmp_path), "trip_updates")
+    assert snapshots.count() == 2
+    decoded = {r["landed_path"].rsplit("/", 1)[-1]: r["decoded"]
+               for r in feeds.decode_feed(snapshots).join(snapshots.select("snapshot_id", "landed_path"), "snapshot_id").collect()}
+    assert decoded == {"a.pb": True, "b.pb": False}
+    ev = feeds.normalize_feeds(snapshots).collect()
+    assert [(e["entity_id"], e["delay_seconds"]) for e in ev] == [("x", 12)]
