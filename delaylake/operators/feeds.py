@@ -74,19 +74,18 @@ def _decode_batches(batches):
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    from delaylake.functions.gtfs_realtime import decode_snapshot
+    from delaylake.functions.gtfs_realtime import decode_to_arrow
 
     arrow_schema = to_arrow_schema(DECODED_FEED_SCHEMA)
+    decoded_types = {f.name: f.type for f in arrow_schema if f.name not in _PASS_THROUGH}
     for batch in batches:
         for start in range(0, batch.num_rows, DECODE_SLICE_ROWS):
             part = batch.slice(start, DECODE_SLICE_ROWS)
-            decoded = [decode_snapshot(c) for c in part.column(3).to_pylist()]
-            arrays = []
-            for i, field in enumerate(arrow_schema):
-                if field.name in _PASS_THROUGH:
-                    arrays.append(part.column(i).cast(field.type))
-                else:
-                    arrays.append(pa.array([d[field.name] for d in decoded], type=field.type))
+            decoded = decode_to_arrow(part.column(3).to_pylist(), decoded_types)
+            arrays = [
+                part.column(i).cast(field.type) if field.name in _PASS_THROUGH else decoded[field.name]
+                for i, field in enumerate(arrow_schema)
+            ]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
 
