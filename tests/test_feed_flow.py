@@ -3,7 +3,7 @@ import json
 import pytest
 
 from delaylake.plans import feed_jobs as fj
-from tests import feed_reference as ref
+from tests import feed_brute_force as brute
 from tests.helpers import assert_same_multiset, spark_rows
 
 
@@ -22,44 +22,44 @@ def feed_dir(request):
 
 def test_decode_snapshots(spark, feed_dir):
     df = fj.decode_feed_snapshots(spark, feed_dir)
-    assert_same_multiset(spark_rows(df), ref.decode_rows(feed_dir), context="decode")
+    assert_same_multiset(spark_rows(df), brute.decode_rows(feed_dir), context="decode")
 
 
 def test_entities(spark, feed_dir):
-    assert_same_multiset(spark_rows(fj.feed_entities(spark, feed_dir)), ref.entity_rows(feed_dir), context="entities")
+    assert_same_multiset(spark_rows(fj.feed_entities(spark, feed_dir)), brute.entity_rows(feed_dir), context="entities")
 
 
 def test_trip_and_alert_events(spark, feed_dir):
-    expected = ref.raw_as_json(ref.events(feed_dir))
+    expected = brute.raw_as_json(brute.events(feed_dir))
     got = _events_rows(fj.trip_update_events(spark, feed_dir)) + _events_rows(fj.service_alert_events(spark, feed_dir))
     assert_same_multiset(got, expected, context="events")
 
 
 def test_normalize_feeds_all_valid(spark, feed_dir):
     df = fj.normalize_feeds(spark, feed_dir)
-    assert_same_multiset(_events_rows(df), ref.raw_as_json(ref.events(feed_dir)), context="normalize")
+    assert_same_multiset(_events_rows(df), brute.raw_as_json(brute.events(feed_dir)), context="normalize")
     assert df.where("size(violations) > 0").count() == 0
 
 
 def test_route_hour_features(spark, feed_dir):
-    assert_same_multiset(spark_rows(fj.route_hour_features(spark, feed_dir)), ref.route_hour(feed_dir),
+    assert_same_multiset(spark_rows(fj.route_hour_features(spark, feed_dir)), brute.route_hour(feed_dir),
                          context="route_hour")
 
 
 def test_route_hour_features_keep_zero(spark, feed_dir):
     assert_same_multiset(spark_rows(fj.route_hour_features_keep_zero(spark, feed_dir)),
-                         ref.route_hour(feed_dir, keep_zero=True), context="route_hour_keep_zero")
+                         brute.route_hour(feed_dir, keep_zero=True), context="route_hour_keep_zero")
 
 
 def test_events_per_poll(spark, feed_dir):
-    assert_same_multiset(spark_rows(fj.feed_events_per_poll(spark, feed_dir)), ref.per_poll(feed_dir),
+    assert_same_multiset(spark_rows(fj.feed_events_per_poll(spark, feed_dir)), brute.per_poll(feed_dir),
                          context="per_poll")
 
 
 def test_publish_round_trip(spark, small):
     msgs = fj.publish_feed_events(spark, small)
     rows = msgs.collect()
-    expected = ref.events(small)
+    expected = brute.events(small)
     assert len(rows) == len(expected)
     parsed = []
     for r in rows:
@@ -70,12 +70,12 @@ def test_publish_round_trip(spark, small):
         parsed.append(tuple(obj[k] for k in ["event_type", "feed_timestamp_utc", "entity_id", "trip_id", "route_id",
                                              "stop_id", "delay_seconds", "cause", "effect"])
                       + (json.dumps(obj["raw"], sort_keys=True),))
-    assert_same_multiset(parsed, ref.raw_as_json(expected), context="publish")
+    assert_same_multiset(parsed, brute.raw_as_json(expected), context="publish")
 
 
 def test_decode_failures(spark, feed_dir):
     got = spark_rows(fj.feed_decode_failures(spark, feed_dir), ["snapshot_id", "decode_error"])
-    expected_ids = sorted(r[0] for r in ref.decode_rows(feed_dir) if not r[3])
+    expected_ids = sorted(r[0] for r in brute.decode_rows(feed_dir) if not r[3])
     assert sorted(r[0] for r in got) == expected_ids
     assert all(r[1] for r in got)
 

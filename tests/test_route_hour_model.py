@@ -4,7 +4,7 @@ import pytest
 
 from delaylake.operators import models
 from delaylake.plans import feature_jobs as fjobs
-from tests import feed_reference as ref
+from tests import feed_brute_force as brute
 from tests.helpers import assert_matches_sql, assert_same_multiset, spark_rows
 
 NUMERIC = ["max_delay_seconds", "tu_events", "alerts_count"]
@@ -32,7 +32,7 @@ def _design(rows, levels):
     return np.array(x)
 
 
-def _reference_fit(data_dir):
+def _least_squares_fit(data_dir):
     rows = _zero_filled(data_dir)
     levels = {
         "event_date": sorted({r[0] for r in rows})[1:],
@@ -67,7 +67,7 @@ def test_fill_missing_matches_sql(spark, request, scale):
 
 
 def test_fit_matches_least_squares(spark, medium):
-    expected, _, _ = _reference_fit(medium)
+    expected, _, _ = _least_squares_fit(medium)
     got = {r["term"]: r["estimate"] for r in fjobs.fit_route_hour_model(spark, medium).collect()}
     assert set(got) == set(expected)
     for term, value in expected.items():
@@ -75,7 +75,7 @@ def test_fit_matches_least_squares(spark, medium):
 
 
 def test_scoring_matches_least_squares(spark, medium):
-    beta, levels, rows = _reference_fit(medium)
+    beta, levels, rows = _least_squares_fit(medium)
     coef = np.array(list(beta.values()))
     expected = [tuple(r) + (float(p),) for r, p in zip(rows, _design(rows, levels) @ coef)]
     got = spark_rows(fjobs.score_route_hour_features(spark, medium))
@@ -83,10 +83,10 @@ def test_scoring_matches_least_squares(spark, medium):
 
 
 def test_end_to_end_scores_fresh_features(spark, medium):
-    beta, levels, _ = _reference_fit(medium)
+    beta, levels, _ = _least_squares_fit(medium)
     fresh = [
         tuple("0" if v is None else v for v in r[:3]) + tuple(0.0 if v is None else v for v in r[3:5]) + r[5:]
-        for r in ref.route_hour(medium)
+        for r in brute.route_hour(medium)
     ]
     coef = np.array(list(beta.values()))
     expected = [r + (float(p),) for r, p in zip(fresh, _design(fresh, levels) @ coef)]

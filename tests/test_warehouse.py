@@ -2,7 +2,7 @@ import pytest
 
 from delaylake.operators.warehouse import conform_to_schema
 from delaylake.plans import warehouse_jobs as wj
-from tests import feed_reference as ref
+from tests import feed_brute_force as brute
 from tests.helpers import assert_matches_sql, assert_same_multiset, spark_rows
 
 
@@ -18,7 +18,7 @@ def test_load_gold_warehouse(spark, small):
 
 def test_feeds_to_warehouse(spark, small):
     expected = [
-        r[:3] + tuple(0.0 if v is None else v for v in r[3:5]) + r[5:] for r in ref.route_hour(small)
+        r[:3] + tuple(0.0 if v is None else v for v in r[3:5]) + r[5:] for r in brute.route_hour(small)
     ]
     assert_same_multiset(spark_rows(wj.feeds_to_warehouse(spark, small)), expected, context="feeds_to_warehouse")
 
