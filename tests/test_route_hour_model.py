@@ -92,3 +92,9 @@ def test_end_to_end_scores_fresh_features(spark, medium):
     expected = [r + (float(p),) for r, p in zip(fresh, _design(fresh, levels) @ coef)]
     got = spark_rows(fjobs.route_hour_model_end_to_end(spark, medium))
     assert_same_multiset(got, expected, places=5, context="e2e")
+
+
+def test_formula_without_categories(spark):
+    df = spark.createDataFrame([(1.0, 3.0), (2.0, 5.0), (4.0, 9.0)], "x double, y double")
+    model = models.fit_formula_model(df, label="y", numeric=["x"], ordinal=[], categorical=[])
+    assert dict(models.formula_terms(model)) == pytest.approx({"intercept": 1.0, "x": 2.0})
