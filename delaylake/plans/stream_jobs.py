@@ -1,7 +1,7 @@
 """Streaming jobs over the landed tables.
 
-Each job reads a landed table file as a file stream (the offline form of the
-topic or landing folder), drains it with a one-shot trigger, and returns the
+Each job reads a landed table as a file stream (the offline form of the topic
+or landing folder; a table may be one file or a folder of files), drains it with a one-shot trigger, and returns the
 sink folder read back. Progress lives in a checkpoint beside, not inside,
 the sink.
 """
@@ -16,7 +16,7 @@ from delaylake.plans.model_jobs import gold_layer
 from delaylake.plans.workspace import run_folder
 from delaylake.sources.event_stream import read_event_stream
 from delaylake.sources.layers import read_layer
-from delaylake.sources.tables import FEED_SNAPSHOT_SCHEMA, PREDICTION_REQUEST_SCHEMA
+from delaylake.sources.tables import read_table_stream, table_stream_location
 from delaylake.streaming.feed_stream import normalize_feed_stream as start_feed_stream
 from delaylake.streaming.predictions import predict_stream
 from delaylake.streaming.station_ingest import ingest_bronze
@@ -24,15 +24,9 @@ from delaylake.streaming.station_ingest import ingest_bronze
 DRAIN = {"availableNow": True}
 
 
-def _table_stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
-
-
 def stream_bronze(spark: SparkSession, data_dir: str, root: str) -> str:
     """Drain the landed topic records into a bronze folder; returns its path."""
-    raw = read_event_stream(
-        spark, {"format": "files", "path": data_dir, "pathGlobFilter": "station_messages.parquet"}
-    )
+    raw = read_event_stream(spark, {"format": "files", **table_stream_location(spark, data_dir, "station_messages")})
     bronze = f"{root}/bronze"
     query = ingest_bronze(raw, bronze, f"{root}/_checkpoints/bronze", DRAIN)
     query.awaitTermination()
@@ -54,7 +48,7 @@ def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All events of the landed snapshots, normalized by the streaming job and read back."""
     root = run_folder(spark, "feed-stream")
-    snapshots = _table_stream(spark, data_dir, "feed_snapshots", FEED_SNAPSHOT_SCHEMA)
+    snapshots = read_table_stream(spark, data_dir, "feed_snapshots")
     query = start_feed_stream(snapshots, f"{root}/events", f"{root}/_checkpoints/events", DRAIN)
     query.awaitTermination()
     return read_events(spark, f"{root}/events")
@@ -66,7 +60,7 @@ def predict_station_delay_stream(spark: SparkSession, data_dir: str) -> DataFram
     artifact = f"{root}/models/station_delay_model"
     models.save_model(models.fit_delay_model(gold), artifact)
     model = models.load_model(artifact)
-    requests = _table_stream(spark, data_dir, "prediction_requests", PREDICTION_REQUEST_SCHEMA)
+    requests = read_table_stream(spark, data_dir, "prediction_requests")
     query = predict_stream(model, requests, f"{root}/predictions", f"{root}/_checkpoints/predictions", DRAIN)
     query.awaitTermination()
     return spark.read.schema("request_id bigint, num_events bigint, predicted_delay double").parquet(

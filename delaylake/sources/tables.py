@@ -40,3 +40,31 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table (``<data_dir>/<name>.parquet``) with the schema stored in its files."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def table_stream_location(spark: SparkSession, data_dir: str, name: str) -> dict:
+    """Where a file stream over a landed table looks: ``path`` plus, for a one-file table, a name filter.
+
+    A table landed as a folder of files is streamed as that folder; a table
+    landed as one file is streamed from its parent folder, filtered to its name.
+    """
+    path = table_path(data_dir, name)
+    if _is_directory(spark, path):
+        return {"path": path}
+    return {"path": data_dir.rstrip("/"), "pathGlobFilter": f"{name}.parquet"}
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed table as a file stream with its fixed schema; new files are picked up as they land."""
+    loc = table_stream_location(spark, data_dir, name)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if "pathGlobFilter" in loc:
+        reader = reader.option("pathGlobFilter", loc["pathGlobFilter"])
+    return reader.parquet(loc["path"])

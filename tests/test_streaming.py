@@ -89,3 +89,13 @@ def test_new_checkpoint_on_used_sink_is_refused(spark):
     ingest_bronze(read_event_stream(spark, opts), bronze, os.path.join(root, "c1"), {"availableNow": True}).awaitTermination()
     with pytest.raises(ValueError):
         append_stream(bronze_events(read_event_stream(spark, opts)), bronze, os.path.join(root, "c2"))
+
+
+def test_streams_over_tables_landed_as_folders(spark, small):
+    folder = tempfile.mkdtemp(prefix="landed-folders-")
+    for name in ("station_messages", "feed_snapshots", "prediction_requests"):
+        spark.read.parquet(os.path.join(small, f"{name}.parquet")).repartition(3).write.parquet(
+            os.path.join(folder, f"{name}.parquet"))
+    assert_matches_sql(st.ingest_station_stream(spark, folder), BRONZE_STATION_EVENTS_SQL, small)
+    assert_same_multiset(spark_rows(st.normalize_feed_stream(spark, folder)),
+                         spark_rows(normalize_feeds(spark, small)), context="feed folder stream")
