@@ -146,51 +146,54 @@ def with_raw_payload(events: DataFrame) -> DataFrame:
     )
 
 
-def trip_update_events(entities: DataFrame, keep_zero_delay: bool = False) -> DataFrame:
-    """One TRIP_UPDATE event per trip-update entity.
-
-    Only the first stop update is read, and only its arrival delay: a delay of
-    0 becomes NULL unless ``keep_zero_delay``; negative delays stay; departures
-    and later stops are ignored. Empty trip, route and stop ids become NULL.
-    The event is stamped with the snapshot's fetch time, not the header time.
+def feed_events(entities: DataFrame, keep_zero_delay: bool = False) -> DataFrame:
+    """Trip-update and alert entities to events in one projection (one decode feeds both kinds).
+
+    A trip update uses only its first stop update, and only that update's
+    arrival delay: a delay of 0 becomes NULL unless ``keep_zero_delay``;
+    negative delays stay; departures and later stops are ignored. Empty trip,
+    route and stop ids become NULL. An alert carries its cause and effect enum
+    numbers as text. Every event is stamped with the snapshot's fetch time, not
+    the header time.
     """
+    is_trip = F.col("part") == "trip_update"
+    is_alert = F.col("part") == "alert"
     tu = F.col("entity.trip_update")
+    alert = F.col("entity.alert")
     first = F.get(tu["stop_time_update"], 0)
     arrival_delay = first["arrival"]["delay"]
     delay = arrival_delay if keep_zero_delay else F.when(arrival_delay != 0, arrival_delay)
-    events = with_feed_timestamp(entities.where(F.col("part") == "trip_update")).select(
-        F.lit(TRIP_UPDATE).alias("event_type"),
+    events = with_feed_timestamp(entities.where(is_trip | is_alert)).select(
+        F.when(is_trip, F.lit(TRIP_UPDATE)).otherwise(F.lit(SERVICE_ALERT)).alias("event_type"),
         "feed_timestamp_utc",
         F.col("entity.id").alias("entity_id"),
-        F.nullif(tu["trip"]["trip_id"], F.lit("")).alias("trip_id"),
-        F.nullif(tu["trip"]["route_id"], F.lit("")).alias("route_id"),
-        F.nullif(first["stop_id"], F.lit("")).alias("stop_id"),
-        delay.cast("int").alias("delay_seconds"),
-        _null_str().alias("cause"),
-        _null_str().alias("effect"),
+        F.when(is_trip, F.nullif(tu["trip"]["trip_id"], F.lit(""))).alias("trip_id"),
+        F.when(is_trip, F.nullif(tu["trip"]["route_id"], F.lit(""))).alias("route_id"),
+        F.when(is_trip, F.nullif(first["stop_id"], F.lit(""))).alias("stop_id"),
+        F.when(is_trip, delay).cast("int").alias("delay_seconds"),
+        F.when(is_alert, alert["cause"].cast("string")).alias("cause"),
+        F.when(is_alert, alert["effect"].cast("string")).alias("effect"),
     )
     return with_raw_payload(events)
 
 
+def trip_update_events(entities: DataFrame, keep_zero_delay: bool = False) -> DataFrame:
+    """One TRIP_UPDATE event per trip-update entity (first stop's arrival delay only)."""
+    return feed_events(entities.where(F.col("part") == "trip_update"), keep_zero_delay)
+
+
 def service_alert_events(entities: DataFrame) -> DataFrame:
     """One SERVICE_ALERT event per alert entity; cause and effect are enum numbers as text."""
-    alert = F.col("entity.alert")
-    events = with_feed_timestamp(entities.where(F.col("part") == "alert")).select(
-        F.lit(SERVICE_ALERT).alias("event_type"),
-        "feed_timestamp_utc",
-        F.col("entity.id").alias("entity_id"),
-        _null_str().alias("trip_id"),
-        _null_str().alias("route_id"),
-        _null_str().alias("stop_id"),
-        F.lit(None).cast("int").alias("delay_seconds"),
-        alert["cause"].cast("string").alias("cause"),
-        alert["effect"].cast("string").alias("effect"),
-    )
-    return with_raw_payload(events)
+    return feed_events(entities.where(F.col("part") == "alert"))
 
 
 def union_events(*frames: DataFrame) -> DataFrame:
-    """Concatenate event frames by column name; duplicates are kept."""
+    """Concatenate event frames by column name; duplicates are kept.
+
+    For frames read separately (say, trip and alert events landed by two
+    jobs). Events of one snapshot table come from ``feed_events`` in a single
+    pass instead, so the decode is not repeated per kind.
+    """
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
@@ -224,12 +227,9 @@ def check_event_contract(events: DataFrame) -> DataFrame:
 
 
 def normalize_feeds(snapshots: DataFrame, keep_zero_delay: bool = False) -> DataFrame:
-    """Snapshots to checked events: decode, explode, normalize both kinds, union, contract check."""
+    """Snapshots to checked events: decode once, explode, normalize both kinds, contract check."""
     entities = explode_entities(decode_feed(snapshots))
-    events = union_events(
-        trip_update_events(entities, keep_zero_delay=keep_zero_delay), service_alert_events(entities)
-    )
-    return check_event_contract(events.select(*EVENT_COLUMNS))
+    return check_event_contract(feed_events(entities, keep_zero_delay=keep_zero_delay).select(*EVENT_COLUMNS))
 
 
 def split_valid(events: DataFrame) -> tuple[DataFrame, DataFrame]:

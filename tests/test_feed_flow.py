@@ -100,3 +100,12 @@ def test_contract_checks_in_order(spark):
     )
     got = [r["violations"] for r in check_event_contract(df).collect()]
     assert got == [[], ["event_type", "feed_timestamp_utc", "entity_id", "raw", "delay_seconds"], []]
+
+
+def test_union_events_keeps_duplicates(spark):
+    from delaylake.operators.feeds import union_events
+
+    a = spark.createDataFrame([("x", 1), ("x", 1)], "entity_id string, delay_seconds int")
+    b = spark.createDataFrame([("y", "3")], "entity_id string, cause string")
+    out = union_events(a, b)
+    assert out.count() == 3 and set(out.columns) == {"entity_id", "delay_seconds", "cause"}
