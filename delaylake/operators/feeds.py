@@ -9,7 +9,7 @@ batch table and a stream of landed files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -264,35 +264,32 @@ def route_hour_features(events: DataFrame) -> DataFrame:
     number of SERVICE_ALERT rows in that hour network-wide (0 if none); it is
     repeated on every route of the hour. Hours with only alerts give no row.
 
-    Both sides are aggregated before they meet (map-side partial aggregation
-    absorbs a hot route), so the join is between one row per route-hour and
-    one row per hour; adaptive execution broadcasts the hourly side when its
-    measured size allows.
+    One pass over the events: a single aggregate keyed by hour, kind and route
+    (map-side partial aggregation absorbs a hot route), then a window over
+    each hour's aggregated rows, at most one per route plus one for alerts,
+    attaches the hour's alert count. No join, and the input is read once.
     """
     ts = F.col("feed_timestamp_utc")
-    dated = events.select(
-        "event_type",
+    is_alert = F.col("event_type") == SERVICE_ALERT
+    keyed = events.where(F.col("event_type").isin(*EVENT_TYPES)).select(
         F.substring(ts, 1, 10).alias("event_date"),
         F.substring(ts, 12, 2).alias("event_hour"),
-        "route_id",
+        is_alert.alias("is_alert"),
+        F.when(~is_alert, F.col("route_id")).alias("route_id"),
         "delay_seconds",
     )
-    trips = (
-        dated.where(F.col("event_type") == TRIP_UPDATE)
-        .groupBy("event_date", "event_hour", "route_id")
-        .agg(
-            F.avg("delay_seconds").cast("double").alias("avg_delay_seconds"),
-            F.max("delay_seconds").cast("double").alias("max_delay_seconds"),
-            F.count(F.lit(1)).alias("tu_events"),
-        )
-    )
-    alerts = (
-        dated.where(F.col("event_type") == SERVICE_ALERT)
-        .groupBy("event_date", "event_hour")
-        .agg(F.count(F.lit(1)).alias("alerts_count"))
+    grouped = keyed.groupBy("event_date", "event_hour", "is_alert", "route_id").agg(
+        F.avg("delay_seconds").cast("double").alias("avg_delay_seconds"),
+        F.max("delay_seconds").cast("double").alias("max_delay_seconds"),
+        F.count(F.lit(1)).alias("rows"),
     )
-    joined = trips.join(alerts, ["event_date", "event_hour"], "left")
-    return joined.select(
-        "event_date", "event_hour", "route_id", "avg_delay_seconds", "max_delay_seconds", "tu_events",
-        F.coalesce(F.col("alerts_count"), F.lit(0).cast("bigint")).alias("alerts_count"),
+    hour = Window.partitionBy("event_date", "event_hour")
+    alerts_in_hour = F.sum(F.when(F.col("is_alert"), F.col("rows")).otherwise(F.lit(0))).over(hour)
+    return (
+        grouped.withColumn("alerts_count", alerts_in_hour.cast("bigint"))
+        .where(~F.col("is_alert"))
+        .select(
+            "event_date", "event_hour", "route_id", "avg_delay_seconds", "max_delay_seconds",
+            F.col("rows").alias("tu_events"), "alerts_count",
+        )
     )

@@ -126,9 +126,9 @@ def feed_events_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_route_hour_features(spark: SparkSession, data_dir: str, job: str, keep_zero_delay: bool) -> DataFrame:
+    """Normalize the landed snapshots and aggregate them into route-hour features in one pass; write and read back."""
     root = run_folder(spark, job)
-    write_normalized_events(_snapshots(spark, data_dir), f"{root}/events", keep_zero_delay)
-    events = read_events(spark, f"{root}/events")
+    events = feeds.normalize_feeds(_snapshots(spark, data_dir), keep_zero_delay=keep_zero_delay)
     features_path = f"{root}/route_hour_features"
     overwrite_layer(feeds.route_hour_features(events), features_path)
     return read_layer(spark, features_path)

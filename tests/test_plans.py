@@ -72,3 +72,8 @@ def test_route_hour_reads_only_needed_columns(spark, small):
     assert not PYTHON_NODES.search(plan)
     for schema in re.findall(r"ReadSchema: (struct<[^\n]*>)", plan):
         assert "raw" not in schema and "entity_id" not in schema
+
+
+def test_features_straight_from_snapshots_decode_once(spark, small):
+    plan = _plan(feeds.route_hour_features(feeds.normalize_feeds(read_table(spark, small, "feed_snapshots"))))
+    assert len(PYTHON_NODES.findall(plan.split("\n\n")[0])) == 1
