@@ -99,3 +99,20 @@ def test_streams_over_tables_landed_as_folders(spark, small):
     assert_matches_sql(st.ingest_station_stream(spark, folder), BRONZE_STATION_EVENTS_SQL, small)
     assert_same_multiset(spark_rows(st.normalize_feed_stream(spark, folder)),
                          spark_rows(normalize_feeds(spark, small)), context="feed folder stream")
+
+
+def test_late_event_reaches_gold(spark):
+    from delaylake.plans.station import LakePaths, refresh_lake
+
+    root = tempfile.mkdtemp(prefix="late-event-")
+    landing = os.path.join(root, "landing")
+    paths = LakePaths.under(os.path.join(root, "lake"))
+    ckpt = os.path.join(root, "ckpt")
+    opts = {"format": "files", "path": landing}
+    # Made-up records: an on-time event, then one whose own time is three days before its arrival.
+    _land(spark, [_record(1, json.dumps({"station": "on-time", "delay_minutes": 4, "timestamp": 1772409600.0}))], landing)
+    ingest_bronze(read_event_stream(spark, opts), paths.bronze, ckpt, {"availableNow": True}).awaitTermination()
+    _land(spark, [_record(2, json.dumps({"station": "late", "delay_minutes": 9, "timestamp": 1772150400.0}))], landing)
+    ingest_bronze(read_event_stream(spark, opts), paths.bronze, ckpt, {"availableNow": True}).awaitTermination()
+    gold = {r["station"]: (r["avg_delay"], r["num_events"]) for r in refresh_lake(spark, paths).gold.collect()}
+    assert gold == {"on-time": (4.0, 1), "late": (9.0, 1)}
