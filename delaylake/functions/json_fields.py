@@ -20,8 +20,9 @@ _FLOAT_KINDS = ("FLOAT", "DOUBLE")
 
 
 def utf8_text(value: Column) -> Column:
-    """Bytes read as UTF-8 text; invalid byte sequences become U+FFFD."""
-    return F.make_valid_utf8(value.cast("string"))
+    """Bytes read as UTF-8 text; invalid byte sequences become U+FFFD (only invalid bodies are rewritten)."""
+    text = value.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.make_valid_utf8(text))
 
 
 def parse_object(text: Column, fields: list[str]) -> Column:
