@@ -35,9 +35,18 @@ def parse_object(text: Column, fields: list[str]) -> Column:
     return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
 
 
-def is_object(parsed: Column) -> Column:
-    """True when ``parse_object`` saw exactly a JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT_COLUMN].isNull()
+# JSON's insignificant whitespace.
+JSON_WHITESPACE = " \t\n\r"
+
+
+def is_object(parsed: Column, text: Column) -> Column:
+    """True when ``parse_object`` saw a JSON object and nothing follows it.
+
+    The parser stops after the first complete value, so text after the
+    object is caught by requiring the body to end with the object's ``}``.
+    """
+    ends_with_brace = F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("}")
+    return parsed.isNotNull() & parsed[CORRUPT_COLUMN].isNull() & ends_with_brace
 
 
 def json_kind(v: Column) -> Column:

@@ -34,13 +34,15 @@ def parse_events(df: DataFrame, value: str = "value", keep: list[str] | None = N
     No row is dropped.
     """
     keep = keep if keep is not None else [c for c in df.columns if c != value]
-    parsed = df.select(*keep, jf.parse_object(decode_value(value), STATION_FIELDS).alias("_msg"))
+    text = df.select(*keep, decode_value(value).alias("_text"))
+    parsed = text.select(*keep, "_text", jf.parse_object(F.col("_text"), STATION_FIELDS).alias("_msg"))
     msg = F.col("_msg")
+    whole = jf.is_object(msg, F.col("_text"))
     fields = F.struct(
-        jf.text_or_number(msg["station"]).alias("station"),
-        jf.int32(msg["delay_minutes"]).alias("delay_minutes"),
-        jf.double_or_nan_text(msg["timestamp"]).alias("timestamp"),
-        jf.is_object(msg).alias("is_object"),
+        F.when(whole, jf.text_or_number(msg["station"])).alias("station"),
+        F.when(whole, jf.int32(msg["delay_minutes"])).alias("delay_minutes"),
+        F.when(whole, jf.double_or_nan_text(msg["timestamp"])).alias("timestamp"),
+        whole.alias("is_object"),
     )
     # The one-row generator is an optimizer boundary: filters on the parsed
     # fields stay above it instead of being rewritten into copies of the

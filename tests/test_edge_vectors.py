@@ -32,7 +32,8 @@ def test_valid_message(spark):
 
 @pytest.mark.parametrize(
     "body,station",
-    [(_with(extra="x" * 1000), "A"), (_with(station=7), "7"), (_with(station=""), ""), (_with(station="  É "), "  É ")],
+    [(_with(extra="x" * 1000), "A"), (_with(station=7), "7"), (_with(station=""), ""), (_with(station="  É "), "  É "),
+     ("  " + json.dumps(BASE) + " \n\t", "A")],
 )
 def test_kept_variants(spark, body, station):
     [row] = _bronze_of(spark, [body])
@@ -54,6 +55,7 @@ def test_kept_variants(spark, body, station):
         "{bad",
         "",
         "plain text",
+        '{"station":"A","delay_minutes":3,"timestamp":1.0} trailing',
         None,
     ],
 )
