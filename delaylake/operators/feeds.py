@@ -70,7 +70,7 @@ EVENT_COLUMNS = [
 DECODE_SLICE_ROWS = 256
 
 
-def _decode_batches(batches):
+def _decode_batches(batches, require_trip_descriptor: bool = False):
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -81,7 +81,7 @@ def _decode_batches(batches):
     for batch in batches:
         for start in range(0, batch.num_rows, DECODE_SLICE_ROWS):
             part = batch.slice(start, DECODE_SLICE_ROWS)
-            decoded = decode_to_arrow(part.column(3).to_pylist(), decoded_types)
+            decoded = decode_to_arrow(part.column(3).to_pylist(), decoded_types, require_trip_descriptor)
             arrays = [
                 part.column(i).cast(field.type) if field.name in _PASS_THROUGH else decoded[field.name]
                 for i, field in enumerate(arrow_schema)
@@ -89,17 +89,20 @@ def _decode_batches(batches):
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
 
-def decode_feed(snapshots: DataFrame) -> DataFrame:
+def decode_feed(snapshots: DataFrame, require_trip_descriptor: bool = False) -> DataFrame:
     """Decode every snapshot's bytes into nested feed columns, flagging those that fail.
 
     Output: ``snapshot_id, feed_kind, fetched_at`` as given; ``decoded``;
     ``decode_error``; ``header_version``; ``header_timestamp`` (epoch seconds);
     ``entity_count``; ``entity`` (array of entity structs, unset parts NULL).
     A snapshot that does not decode keeps its row with ``decoded = false``.
+    Required fields are the feed header, its version and every entity id;
+    ``require_trip_descriptor`` adds a trip update's trip descriptor.
     """
     ensure_importable(snapshots.sparkSession)
     cols = snapshots.select(*_PASS_THROUGH, "content")
-    return cols.mapInArrow(_decode_batches, DECODED_FEED_SCHEMA)
+    strict = bool(require_trip_descriptor)
+    return cols.mapInArrow(lambda batches: _decode_batches(batches, strict), DECODED_FEED_SCHEMA)
 
 
 def explode_entities(feeds: DataFrame) -> DataFrame:
@@ -226,9 +229,11 @@ def check_event_contract(events: DataFrame) -> DataFrame:
     return events.withColumn("violations", violations)
 
 
-def normalize_feeds(snapshots: DataFrame, keep_zero_delay: bool = False) -> DataFrame:
+def normalize_feeds(
+    snapshots: DataFrame, keep_zero_delay: bool = False, require_trip_descriptor: bool = False
+) -> DataFrame:
     """Snapshots to checked events: decode once, explode, normalize both kinds, contract check."""
-    entities = explode_entities(decode_feed(snapshots))
+    entities = explode_entities(decode_feed(snapshots, require_trip_descriptor))
     return check_event_contract(feed_events(entities, keep_zero_delay=keep_zero_delay).select(*EVENT_COLUMNS))
 
 

@@ -253,3 +253,13 @@ def test_raw_feed_files(spark, tmp_path):
     assert decoded == {"a.pb": True, "b.pb": False}
     ev = feeds.normalize_feeds(snapshots).collect()
     assert [(e["entity_id"], e["delay_seconds"]) for e in ev] == [("x", 12)]
+
+
+def test_trip_descriptor_can_be_required(spark):
+    fetched = dt.datetime(2026, 3, 2, 8, 0, 0, tzinfo=dt.timezone.utc)
+    content = _feed([_tu("notrip", [("P", 7, None)], with_trip=False)])
+    df = spark.createDataFrame([(1, "trip_updates", fetched, "a", content)], FEED_SNAPSHOT_SCHEMA)
+    assert feeds.decode_feed(df).first()["decoded"] is True
+    strict = feeds.decode_feed(df, require_trip_descriptor=True).first()
+    assert strict["decoded"] is False and "trip" in strict["decode_error"]
+    assert feeds.normalize_feeds(df, require_trip_descriptor=True).count() == 0
