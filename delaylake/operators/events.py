@@ -37,17 +37,20 @@ def parse_events(df: DataFrame, value: str = "value", keep: list[str] | None = N
     text = df.select(*keep, decode_value(value).alias("_text"))
     parsed = text.select(*keep, "_text", jf.parse_object(F.col("_text"), STATION_FIELDS).alias("_msg"))
     msg = F.col("_msg")
-    whole = jf.is_object(msg, F.col("_text"))
-    fields = F.struct(
+    whole = F.col("is_object")
+    typed = parsed.select(*keep, "_msg", jf.is_object(msg, F.col("_text")).alias("is_object")).select(
+        *keep,
         F.when(whole, jf.text_or_number(msg["station"])).alias("station"),
         F.when(whole, jf.int32(msg["delay_minutes"])).alias("delay_minutes"),
         F.when(whole, jf.double_or_nan_text(msg["timestamp"])).alias("timestamp"),
-        whole.alias("is_object"),
+        "is_object",
     )
     # The one-row generator is an optimizer boundary: filters on the parsed
     # fields stay above it instead of being rewritten into copies of the
-    # JSON parse, so every body is parsed exactly once.
-    return parsed.select(*keep, F.inline(F.array(fields)))
+    # JSON parse, so every body is parsed exactly once. It only packs columns
+    # computed below it.
+    packed = F.struct(*[F.col(c) for c in (*STATION_FIELDS, "is_object")])
+    return typed.select(*keep, F.inline(F.array(packed)))
 
 
 def reject_reason() -> Column:
