@@ -49,3 +49,35 @@ def test_encoded_silver_parses_back(spark, small):
     parsed = events.parse_events(msgs.selectExpr("CAST(value AS BINARY) AS value"), keep=[])
     assert_same_multiset(spark_rows(parsed, events.STATION_FIELDS), spark_rows(silver, events.STATION_FIELDS),
                          places=12, context="silver messages")
+
+
+feed_event = st.tuples(
+    st.sampled_from(["TRIP_UPDATE", "SERVICE_ALERT"]),
+    st.sampled_from(["2026-03-02T08:00:00+00:00", "2026-03-02T08:59:59+00:00", "2026-03-02T09:00:00+00:00",
+                     "2026-03-03T23:10:00+00:00"]),
+    st.sampled_from([None, "R1", "R2", ""]),
+    st.one_of(st.none(), st.integers(-600, 3600)),
+)
+
+
+@SLOW
+@given(st.lists(feed_event, min_size=1, max_size=40))
+def test_route_hour_features_match_brute_force(spark, data):
+    from delaylake.operators.feeds import route_hour_features
+
+    rows = [(kind, ts, route if kind == "TRIP_UPDATE" else None, delay if kind == "TRIP_UPDATE" else None)
+            for kind, ts, route, delay in data]
+    df = spark.createDataFrame(rows, "event_type string, feed_timestamp_utc string, route_id string, delay_seconds int")
+    groups, alerts = {}, {}
+    for kind, ts, route, delay in rows:
+        date, hour = ts[:10], ts[11:13]
+        if kind == "TRIP_UPDATE":
+            groups.setdefault((date, hour, route), []).append(delay)
+        else:
+            alerts[(date, hour)] = alerts.get((date, hour), 0) + 1
+    expected = []
+    for (date, hour, route), delays in groups.items():
+        vals = [d for d in delays if d is not None]
+        expected.append((date, hour, route, sum(vals) / len(vals) if vals else None,
+                         float(max(vals)) if vals else None, len(delays), alerts.get((date, hour), 0)))
+    assert_same_multiset(spark_rows(route_hour_features(df)), expected, context="route hour")
