@@ -122,10 +122,6 @@ def explode_entities(feeds: DataFrame) -> DataFrame:
     return exploded.withColumn("part", part).where(F.col("part").isNotNull())
 
 
-def _null_str() -> Column:
-    return F.lit(None).cast("string")
-
-
 def json_payload(*cols: str) -> Column:
     """JSON object text of the named columns, NULL values written as ``null``."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

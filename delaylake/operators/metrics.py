@@ -45,7 +45,3 @@ def rows_per_key(df: DataFrame, key: str) -> DataFrame:
     """How many rows carry each value of ``key`` (NULL is one value)."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
 
-
-def row_count(df: DataFrame) -> DataFrame:
-    """One-row frame holding the row count as ``row_count``."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"))

@@ -86,6 +86,7 @@ def test_reject_reasons_in_order(spark):
     )
     got = {r["msg_id"]: r["reason"] for r in events.message_rejects(df).collect()}
     assert got == {0: "not_object", 1: "not_object", 2: "no_station", 3: "no_delay", 4: "no_timestamp", 5: "no_timestamp"}
+    assert set(got.values()) <= set(events.REJECT_REASONS)
 
 
 def test_dedup_keeps_fractional_differences(spark):
