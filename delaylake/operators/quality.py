@@ -82,6 +82,14 @@ def validate(df: DataFrame, rules: list[Rule]) -> DataFrame:
     return df.sparkSession.createDataFrame([tuple(r) for r in rows], REPORT_SCHEMA)
 
 
+def unexpected_rows(df: DataFrame, rule: Rule) -> DataFrame:
+    """The rows a range rule counts as unexpected: non-NULL values outside ``[low, high]``."""
+    if rule.rule != "between":
+        raise ValueError("only range rules select rows")
+    c = F.col(rule.column)
+    return df.where((c < F.lit(rule.low)) | (c > F.lit(rule.high)))
+
+
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rows in no set order."""
     return df.limit(n)

@@ -75,6 +75,13 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate(read_layer(spark, paths.silver), lake.SILVER_RULES)
 
 
+def silver_delay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows whose delay lies outside the suite's 0..60 range: the rows behind its unexpected count."""
+    paths = _built_lake(spark, data_dir, "outliers", "silver")
+    rule = next(r for r in lake.SILVER_RULES if r.rule == "between")
+    return quality.unexpected_rows(read_layer(spark, paths.silver), rule)
+
+
 def gold_rows_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many gold rows each station has (1 on a correct gold)."""
     paths = _built_lake(spark, data_dir, "gold-check", "gold")
@@ -206,6 +213,10 @@ UNION ALL
 SELECT 'between', 'delay_minutes', u = 0, e, n, u, u = 0 FROM s
 """
 
+SILVER_DELAY_OUTLIERS_SQL = f"""
+SELECT * FROM ({SILVER_STATION_EVENTS_SQL}) WHERE delay_minutes < 0 OR delay_minutes > 60
+"""
+
 GOLD_ROWS_PER_STATION_SQL = f"""
 SELECT station, count(*) AS count FROM ({STATION_GOLD_SQL}) GROUP BY station
 """

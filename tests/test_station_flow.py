@@ -11,6 +11,7 @@ CASES = [
     (sj.silver_dedup_whole_seconds, sj.SILVER_DEDUP_WHOLE_SECONDS_SQL),
     (sj.station_gold, sj.STATION_GOLD_SQL),
     (sj.silver_quality_report, sj.SILVER_QUALITY_REPORT_SQL),
+    (sj.silver_delay_outliers, sj.SILVER_DELAY_OUTLIERS_SQL),
     (sj.gold_rows_per_station, sj.GOLD_ROWS_PER_STATION_SQL),
     (sj.check_gold, sj.GOLD_ROWS_PER_STATION_SQL),
     (sj.refresh_lake, sj.STATION_GOLD_SQL),
