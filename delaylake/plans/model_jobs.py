@@ -8,8 +8,9 @@ rerun over the same data reproduces the same records.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from delaylake.operators import models
@@ -22,24 +23,34 @@ from delaylake.sources.layers import read_layer
 from delaylake.sources.tables import read_table
 
 
-def gold_layer(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
-    """Build bronze, silver and gold from the landed messages under a new run folder; (gold, folder)."""
+@dataclass
+class GoldRun:
+    """Gold built for one run: the layer, the run folder and the newest message's broker time."""
+
+    gold: DataFrame
+    root: str
+    newest_message_ts: dt.datetime | None
+
+
+def gold_layer(spark: SparkSession, data_dir: str, job: str) -> GoldRun:
+    """Build bronze, silver and gold from the landed messages under a new run folder.
+
+    The newest broker time is observed while bronze is written, so the
+    default run time costs no extra scan.
+    """
     root = run_folder(spark, job)
     paths = LakePaths.under(root)
-    build_bronze(read_table(spark, data_dir, "station_messages"), paths.bronze)
+    obs = Observation("newest_message")
+    messages = read_table(spark, data_dir, "station_messages").observe(obs, F.max("kafka_ts").alias("ts"))
+    build_bronze(messages, paths.bronze)
     build_silver(spark, paths.bronze, paths.silver)
     build_gold(spark, paths.silver, paths.gold)
-    return read_layer(spark, paths.gold), root
-
-
-def default_run_ts(spark: SparkSession, data_dir: str) -> dt.datetime:
-    """Broker time of the newest station message: the data's as-of time."""
-    return read_table(spark, data_dir, "station_messages").agg(F.max("kafka_ts")).first()[0]
+    return GoldRun(read_layer(spark, paths.gold), root, obs.get["ts"])
 
 
 def fit_station_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slope and intercept of avg_delay on num_events over every gold row, and the rows used."""
-    gold, _ = gold_layer(spark, data_dir, "fit-station")
+    gold = gold_layer(spark, data_dir, "fit-station").gold
     model = models.fit_delay_model(gold)
     slope, intercept = models.line_coefficients(model)
     rows = gold.count()
@@ -48,14 +59,15 @@ def fit_station_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_model_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute error of the station model on its own training rows."""
-    gold, _ = gold_layer(spark, data_dir, "mae-station")
+    gold = gold_layer(spark, data_dir, "mae-station").gold
     return models.evaluate_mae(models.fit_delay_model(gold), gold)
 
 
 def station_model_metrics(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """The latest-metrics record of one training run, written as JSON and read back."""
-    run_ts = run_ts or default_run_ts(spark, data_dir)
-    gold, root = gold_layer(spark, data_dir, "metrics-station")
+    built = gold_layer(spark, data_dir, "metrics-station")
+    gold, root = built.gold, built.root
+    run_ts = run_ts or built.newest_message_ts
     mae = models.evaluate_mae(models.fit_delay_model(gold), gold).first()["mae"]
     path = f"{root}/metrics"
     rt.write_metrics(spark, mae, run_ts, path)
@@ -69,16 +81,18 @@ def retrain_station_model(
     artifact_path: str | None = None,
 ) -> DataFrame:
     """One daily retraining run; returns the run row appended to the log."""
-    run_ts = run_ts or default_run_ts(spark, data_dir)
-    gold, root = gold_layer(spark, data_dir, "retrain-station")
+    built = gold_layer(spark, data_dir, "retrain-station")
+    gold, root = built.gold, built.root
+    run_ts = run_ts or built.newest_message_ts
     artifact_path = artifact_path or f"{root}/models/station_delay_model"
     return rt.retrain(gold, artifact_path, f"{root}/metrics", f"{root}/model_runs", run_ts)
 
 
 def append_model_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """The run log after one more retraining run is appended to it; earlier rows untouched."""
-    run_ts = run_ts or default_run_ts(spark, data_dir)
-    gold, root = gold_layer(spark, data_dir, "append-run")
+    built = gold_layer(spark, data_dir, "append-run")
+    gold, root = built.gold, built.root
+    run_ts = run_ts or built.newest_message_ts
     log_path = f"{root}/model_runs"
     append_layer(read_table(spark, data_dir, "model_runs"), log_path)
     rt.retrain(gold, f"{root}/models/station_delay_model", f"{root}/metrics", log_path, run_ts)
@@ -92,7 +106,8 @@ def latest_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_station_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted mean delay for every request, from the saved and reloaded station model."""
-    gold, root = gold_layer(spark, data_dir, "predict-station")
+    built = gold_layer(spark, data_dir, "predict-station")
+    gold, root = built.gold, built.root
     path = f"{root}/models/station_delay_model"
     models.save_model(models.fit_delay_model(gold), path)
     model = models.load_model(path)

@@ -56,7 +56,8 @@ def normalize_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_station_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for every streamed request, from the saved station model loaded once."""
-    gold, root = gold_layer(spark, data_dir, "predict-stream")
+    built = gold_layer(spark, data_dir, "predict-stream")
+    gold, root = built.gold, built.root
     artifact = f"{root}/models/station_delay_model"
     models.save_model(models.fit_delay_model(gold), artifact)
     model = models.load_model(artifact)
