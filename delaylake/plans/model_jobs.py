@@ -149,3 +149,12 @@ FROM last l JOIN model_runs r
   ON r.model_name IS NOT DISTINCT FROM l.model_name AND r.run_ts = l.last_run_ts
 GROUP BY l.model_name, l.last_run_ts, l.runs
 """
+
+STATION_MODEL_METRICS_SQL = f"""
+WITH e AS ({STATION_MODEL_MAE_SQL}),
+     t AS (SELECT timezone('UTC', max(kafka_ts)) AS ts FROM station_messages)
+SELECT (SELECT mae FROM e) AS mae,
+       CASE WHEN epoch_us(ts) % 1000000 = 0 THEN strftime(ts, '%Y-%m-%dT%H:%M:%S')
+            ELSE strftime(ts, '%Y-%m-%dT%H:%M:%S.%f') END AS timestamp
+FROM t
+"""

@@ -227,3 +227,9 @@ UNION ALL SELECT 'bronze', (SELECT count(*) FROM ({BRONZE_STATION_EVENTS_SQL}))
 UNION ALL SELECT 'silver', (SELECT count(*) FROM ({SILVER_STATION_EVENTS_SQL}))
 UNION ALL SELECT 'gold', (SELECT count(*) FROM ({STATION_GOLD_SQL}))
 """
+
+# Gold's columns as read back from Parquet (every column nullable there).
+GOLD_SCHEMA_SQL = """
+SELECT * FROM (VALUES (1, 'station', 'string', true), (2, 'avg_delay', 'double', true),
+                      (3, 'num_events', 'bigint', true)) AS t(position, column_name, data_type, nullable)
+"""

@@ -16,6 +16,7 @@ CASES = [
     (sj.check_gold, sj.GOLD_ROWS_PER_STATION_SQL),
     (sj.refresh_lake, sj.STATION_GOLD_SQL),
     (sj.lake_row_counts, sj.LAKE_ROW_COUNTS_SQL),
+    (sj.gold_schema, sj.GOLD_SCHEMA_SQL),
 ]
 
 

@@ -68,3 +68,9 @@ def test_metrics_record_job(spark, small):
     out = mj.station_model_metrics(spark, small, run_ts=dt.datetime(2026, 3, 31, tzinfo=dt.timezone.utc))
     row = out.first()
     assert out.count() == 1 and row["timestamp"] == "2026-03-31T00:00:00"
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_metrics_record_matches_sql(spark, request, scale):
+    data_dir = request.getfixturevalue(scale)
+    assert_matches_sql(mj.station_model_metrics(spark, data_dir), mj.STATION_MODEL_METRICS_SQL, data_dir)
