@@ -264,3 +264,22 @@ def test_trip_descriptor_can_be_required(spark):
     strict = feeds.decode_feed(df, require_trip_descriptor=True).first()
     assert strict["decoded"] is False and "trip" in strict["decode_error"]
     assert feeds.normalize_feeds(df, require_trip_descriptor=True).count() == 0
+
+
+def test_raw_feed_files_as_a_stream(spark, tmp_path):
+    from delaylake.sources.feed_files import read_feed_files
+    from delaylake.streaming.feed_stream import normalize_feed_stream
+
+    landing, out, ckpt = tmp_path / "landing", str(tmp_path / "events"), str(tmp_path / "ckpt")
+    landing.mkdir()
+    (landing / "1.pb").write_bytes(_feed([_tu("a", [("P", 3, None)])]))
+
+    def drain():
+        stream = read_feed_files(spark, str(landing), "trip_updates", stream=True)
+        normalize_feed_stream(stream, out, ckpt, {"availableNow": True}).awaitTermination()
+
+    drain()
+    (landing / "2.pb").write_bytes(_feed([_tu("b", [("Q", -4, None)])]))
+    drain()
+    got = sorted((r["entity_id"], r["delay_seconds"]) for r in spark.read.parquet(out).collect())
+    assert got == [("a", 3), ("b", -4)]
