@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import Counter
@@ -28,8 +29,8 @@ def _norm(v, places=6):
         if math.isnan(v):
             return "NaN"
         return round(v, places) + 0.0
-    if hasattr(v, "tzinfo") and v.tzinfo is not None:
-        return v.replace(tzinfo=None) - (v.utcoffset() or 0 * v.utcoffset())
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return (v - v.utcoffset()).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     return v
