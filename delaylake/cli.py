@@ -2,6 +2,7 @@
 
     python -m delaylake list
     python -m delaylake run station_gold --data s3a://bucket/landed --out s3a://bucket/reports/gold
+    python -m delaylake run retrain_station_model --data /landed --run-ts 2026-03-31T02:00:00
     spark-submit --py-files delaylake.zip -m delaylake run refresh_lake --data /landed --show 20
 
 The session comes from ``spark-submit`` (or ``getOrCreate`` locally); jobs write
@@ -12,6 +13,7 @@ result as Parquet; ``--show`` prints its first rows.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 from collections.abc import Callable
@@ -43,6 +45,12 @@ def jobs() -> dict[str, Callable]:
     return found
 
 
+def parse_run_ts(text: str) -> dt.datetime:
+    """An ISO 8601 instant; a time without an offset is read as UTC."""
+    ts = dt.datetime.fromisoformat(text)
+    return ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="delaylake", description="Run a delaylake job over landed tables.")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -52,6 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder holding the landed tables")
     run.add_argument("--out", help="write the result here as Parquet (overwriting)")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
+    run.add_argument("--run-ts", help="run time of a training job, ISO 8601 (UTC when no offset is given)")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -65,8 +74,14 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    job = registry[args.job]
+    kwargs = {}
+    if args.run_ts:
+        if "run_ts" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} takes no run time")
+        kwargs["run_ts"] = parse_run_ts(args.run_ts)
     spark = SparkSession.builder.appName(f"delaylake-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.data)
+    result = job(spark, args.data, **kwargs)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show:

@@ -23,3 +23,25 @@ def test_run_a_job_from_the_command_line(small, tmp_path):
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert any(name.endswith(".parquet") for name in os.listdir(out))
+
+
+def test_run_time_argument():
+    import datetime as dt
+
+    assert cli.parse_run_ts("2026-03-31T02:00:00") == dt.datetime(2026, 3, 31, 2, tzinfo=dt.timezone.utc)
+    assert cli.parse_run_ts("2026-03-31T04:00:00+02:00") == dt.datetime(2026, 3, 31, 2, tzinfo=dt.timezone.utc)
+
+
+def test_metrics_job_with_run_time(small, tmp_path):
+    out = tmp_path / "metrics"
+    env = dict(os.environ, PYTHONPATH=REPO)
+    done = subprocess.run(
+        [sys.executable, "-m", "delaylake", "run", "station_model_metrics", "--data", small, "--out", str(out),
+         "--run-ts", "2026-03-31T02:00:00"],
+        cwd=str(tmp_path), env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(str(out))
+    assert table.column("timestamp").to_pylist() == ["2026-03-31T02:00:00"]
