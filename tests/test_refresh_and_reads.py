@@ -47,3 +47,18 @@ def test_parallel_range_read_from_warehouse(spark, medium):
                           num_partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert_same_multiset(spark_rows(back), spark_rows(requests, ["request_id", "num_events"]), context="jdbc")
+
+
+def test_run_log_in_the_warehouse(spark):
+    import datetime as dt
+
+    from delaylake.plans.retrain import run_row
+    from delaylake.sinks.run_log import log_model_run_to_warehouse
+
+    options = warehouse_options(spark)
+    ts = dt.datetime(2026, 3, 31, 2, tzinfo=dt.timezone.utc)
+    row = run_row(spark, ts, 12, 0.5, "/models/a")
+    assert log_model_run_to_warehouse(row, options) == 1
+    assert log_model_run_to_warehouse(row, options) == 1
+    back = read_warehouse(spark, options, "MODEL_RUNS", ["model_name", "rows_seen", "mae", "artifact_path"])
+    assert [tuple(r) for r in back.collect()] == [("station_delay_model", 12, 0.5, "/models/a")] * 2
