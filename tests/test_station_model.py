@@ -74,3 +74,17 @@ def test_metrics_record_job(spark, small):
 def test_metrics_record_matches_sql(spark, request, scale):
     data_dir = request.getfixturevalue(scale)
     assert_matches_sql(mj.station_model_metrics(spark, data_dir), mj.STATION_MODEL_METRICS_SQL, data_dir)
+
+
+def test_retrain_logs_to_the_warehouse_too(spark, small):
+    from delaylake.plans.warehouse_jobs import warehouse_options
+    from delaylake.plans.workspace import run_folder
+    from delaylake.sources.warehouse import read_warehouse
+
+    root = run_folder(spark, "retrain-warehouse")
+    gold = mj.gold_layer(spark, small, "retrain-warehouse-gold").gold
+    options = warehouse_options(spark)
+    run_ts = dt.datetime(2026, 3, 31, 2, 0, tzinfo=dt.timezone.utc)
+    row = rt.retrain(gold, f"{root}/model", f"{root}/metrics", f"{root}/runs", run_ts, warehouse_log=options).first()
+    back = read_warehouse(spark, options, "MODEL_RUNS", ["rows_seen", "mae"]).collect()
+    assert [(r["rows_seen"], r["mae"]) for r in back] == [(row["rows_seen"], row["mae"])]
