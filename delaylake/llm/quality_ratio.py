@@ -1,8 +1,10 @@
 """Judging documents by how much likelier their words are in trusted text than in the raw corpus.
 
-Words and word pairs are hashed into buckets. Their counts over the trusted documents and over the whole corpus give two
-multinomials; a document's score is its log-likelihood ratio for each gram. Simple counts of words, symbols and
-repetitions go with it and rule out very short and very repetitive texts.
+The grams of a text are the endings of its words, singly and for neighbouring words in pairs: unlike whole words, they
+are few enough to be met in any trusted text, and they show punctuation, markup and capitals as well as grammar. They
+are hashed into buckets. Their counts over the trusted documents and over the whole corpus give two multinomials; a
+document's score is its log-likelihood ratio for each gram. Simple counts of words, symbols and repetitions go with it
+and rule out very short and very repetitive texts.
 """
 
 from __future__ import annotations
@@ -13,13 +15,16 @@ from pyspark.sql import functions as F
 from delaylake.llm.common import bound, checkpointed, words_of
 
 SYMBOLS = r"[#*$%&|<>]"
+#: Characters of a word's ending.
+ENDING = 2
 
 
 def hashed_grams(words: Column, buckets: int) -> Column:
-    """The bucket of every word and every pair of neighbouring words."""
+    """The bucket of every word's ending and of those of every two neighbouring words."""
     bucket = lambda *x: F.pmod(F.xxhash64(*x), F.lit(buckets)).cast("int")
-    pairs = F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda w, at: bucket(words[at], w))
-    return F.concat(F.transform(words, lambda w: bucket(w)), pairs)
+    return bound(F.transform(words, lambda w: F.right(w, F.lit(ENDING))), lambda ends: F.concat(
+        F.transform(ends, lambda e: bucket(e)),
+        F.transform(F.slice(ends, 2, F.greatest(F.size(ends) - 1, F.lit(0))), lambda e, at: bucket(ends[at], e))))
 
 
 def repeated_words(words: Column) -> Column:
@@ -60,7 +65,7 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, buckets: int, prior: float
         F.col("target") + prior) / share(x))).alias("weights"))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, threshold: float = -0.1, buckets: int = 1 << 16,
+def judge_quality(docs: DataFrame, labels: DataFrame, threshold: float = -1.6, buckets: int = 1 << 14,
                   most_trusted: int = 20_000, prior: float = 1000.0) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``) and say whether it is ``kept``.
 
