@@ -9,6 +9,7 @@ places by their rank among the pieces of their length.
 from __future__ import annotations
 
 import hashlib
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -31,16 +32,18 @@ class Encoder:
 
     def __init__(self, definition: str):
         self.tokenizer = tokens.load(definition)
-        self.ids = tokens.Remembered(self._encode)
+        merge = tokens.merged(self.tokenizer)
+        self.ids = tokens.Remembered(lambda token: self._packed(merge(token)))
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
         if tokens.UNCERTAIN.search(text):
-            return self._encode(text)
+            return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         return b"".join(map(self.ids.__getitem__, tokens.SPLIT_BYTES.findall(text)))
 
 

@@ -35,8 +35,8 @@ class Counter:
 
     def __init__(self, definition: str, whole: frozenset[str]):
         self.tokenizer = tokens.load(definition)
-        self.count = tokens.Remembered(
-            lambda t: len(self.tokenizer.encode(t, add_special_tokens=False).ids), dict.fromkeys(whole, 1))
+        merge = tokens.merged(self.tokenizer)
+        self.count = tokens.Remembered(lambda token: len(merge(token)), dict.fromkeys(whole, 1))
 
     def __call__(self, text: str | None) -> int:
         if not text:

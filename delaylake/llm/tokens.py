@@ -23,6 +23,17 @@ UNCERTAIN = re.compile(r"[^\t-\r -~¡-¬®-ÿ]|<\|")
 #: Pre-tokens a worker remembers before it starts afresh.
 REMEMBERED = 400_000
 
+#: How byte-level vocabularies write bytes: printable ones as themselves, others from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_NAMES = dict(zip(_PRINTABLE, _PRINTABLE, strict=True)) | {
+    b: 0x100 + k for k, b in enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)))}
+
+
+def merged(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """The ids of one pre-token by the library's merges, without the steps that only whole texts need."""
+    model = tokenizer.model
+    return lambda token: [t.id for t in model.tokenize(token.encode().decode("latin-1").translate(BYTE_NAMES))]
+
 
 class Remembered(dict):
     """Values by pre-token, computed when first asked for."""
