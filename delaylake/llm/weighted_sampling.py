@@ -110,26 +110,27 @@ def likeness(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(samples(a), samples(b), lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) / SAMPLES
 
 
-def with_next(docs: DataFrame, block_rows: int = 2000) -> tuple[DataFrame, Window]:
+def with_next(docs: DataFrame, block_rows: int = 2000, most_blocks: int = 1 << 16) -> tuple[DataFrame, Window]:
     """``doc_id`` and ``text`` of all documents in blocks of neighbouring ids, so that each has the next one at hand.
 
     The next document has the next smaller id; after the smallest comes the largest. The first document of each block is
-    also sent to the block before it, there with ``guest`` true. Returns the rows and the window that puts them in order.
+    also sent to the block before it, there with ``guest`` true. Blocks hold about ``block_rows`` documents, more where
+    there would be over ``most_blocks``. Returns the rows and the window that puts them in order.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     low, high, n = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, (high - low + 1) * block_rows // n) if n and low is not None else 1
-    block = F.floor((F.coalesce("doc_id", F.lit(low or 0)) - (low or 0)) / width).cast("long")
-    rows = rows.withColumn("block", block)
-    firsts = rows.groupBy("block").agg(F.max("doc_id").alias("first"))
-    above = F.lead("block").over(Window.orderBy("block"))
-    # One row for each block of documents.
-    firsts = firsts.select(F.col("block"), "first", F.coalesce(above, F.min("block").over(Window.partitionBy())).alias("above"))
-    to = firsts.select(F.col("block").alias("_block"), "first", "above")
-    guests = rows.join(to, (rows["block"] == to["_block"]) & (rows["doc_id"] == to["first"])).select(
-        "doc_id", "text", F.col("above").alias("block"), F.lit(True).alias("guest"))
-    order = Window.partitionBy("block").orderBy("guest", F.desc("doc_id"))
-    return rows.withColumn("guest", F.lit(False)).union(guests), order
+    span = high - low + 1 if low is not None else 1
+    width = max(1, span * block_rows // max(n, 1), -(-span // most_blocks))
+    rows = rows.withColumn("block", F.floor((F.coalesce("doc_id", F.lit(low or 0)) - (low or 0)) / width).cast("long"))
+    order = Window.orderBy("block")
+    firsts = rows.groupBy("block").agg(F.max("doc_id").alias("first")).select(
+        "block", "first", F.coalesce(F.lead("block").over(order), F.min("block").over(Window.partitionBy())).alias("above"))
+    place = lambda block, guest: F.struct(F.col(block).alias("block"), F.lit(guest).alias("guest"))
+    # There are at most most_blocks of them.
+    sent = rows.join(F.broadcast(firsts), "block").select("doc_id", "text", F.inline(F.when(
+        F.col("doc_id") == F.col("first"), F.array(place("block", False), place("above", True))).otherwise(
+        F.array(place("block", False)))))
+    return sent, Window.partitionBy("block").orderBy("guest", F.desc("doc_id"))
 
 
 def fingerprints_beside_edits(docs: DataFrame) -> DataFrame:
