@@ -168,8 +168,8 @@ def fit_languages(labelled: DataFrame, documents: int = 400, characters: int = 4
     """
     named = labelled.where("lang is not null and text is not null and length(trim(text)) > 0")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = named.select("doc_id", "lang").distinct().withColumn("place", F.row_number().over(order)).where(
-        F.col("place") <= documents).select("doc_id", "lang")
+    chosen = named.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(
+        F.col("place") <= documents).select("doc_id", "lang").distinct()
     start = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.greatest(F.length("text") - characters + 1, F.lit(1))).cast("int") + 1
     rows = named.join(F.broadcast(chosen), ["doc_id", "lang"]).select(
         "doc_id", "lang", F.substring("text", start, F.lit(characters)).alias("text")).collect()
