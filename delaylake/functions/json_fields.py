@@ -32,7 +32,8 @@ def parse_object(text: Column, fields: list[str]) -> Column:
     is malformed or its top-level value is not an object.
     """
     schema = ", ".join(f"`{name}` variant" for name in fields) + f", {CORRUPT_COLUMN} string"
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, **strict})
 
 
 # JSON's insignificant whitespace.
@@ -44,9 +45,13 @@ def is_object(parsed: Column, text: Column) -> Column:
 
     The parser stops after the first complete value, so text after the
     object is caught by requiring the body to end with the object's ``}``.
+    A body with several ``}`` could still hold a second value; it must be one
+    element of an array that is written around it.
     """
     ends_with_brace = F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("}")
-    return parsed.isNotNull() & parsed[CORRUPT_COLUMN].isNull() & ends_with_brace
+    one_brace = F.length(text) - F.length(F.replace(text, F.lit("}"), F.lit(""))) == 1
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+    return parsed.isNotNull() & parsed[CORRUPT_COLUMN].isNull() & ends_with_brace & F.when(one_brace, True).otherwise(alone)
 
 
 def json_kind(v: Column) -> Column:

@@ -80,22 +80,28 @@ def retrain_station_model(
     run_ts: dt.datetime | None = None,
     artifact_path: str | None = None,
 ) -> DataFrame:
-    """One daily retraining run; returns the run row appended to the log."""
+    """One daily retraining run; returns the run row, which is appended to a log that holds all of ``model_runs``."""
     built = gold_layer(spark, data_dir, "retrain-station")
     gold, root = built.gold, built.root
     run_ts = run_ts or built.newest_message_ts
     artifact_path = artifact_path or f"{root}/models/station_delay_model"
+    append_layer(read_table(spark, data_dir, "model_runs"), f"{root}/model_runs")
     return rt.retrain(gold, artifact_path, f"{root}/metrics", f"{root}/model_runs", run_ts)
 
 
-def append_model_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
+def append_model_run(
+    spark: SparkSession,
+    data_dir: str,
+    run_ts: dt.datetime | None = None,
+    artifact_path: str | None = None,
+) -> DataFrame:
     """The run log after one more retraining run is appended to it; earlier rows untouched."""
     built = gold_layer(spark, data_dir, "append-run")
     gold, root = built.gold, built.root
     run_ts = run_ts or built.newest_message_ts
     log_path = f"{root}/model_runs"
     append_layer(read_table(spark, data_dir, "model_runs"), log_path)
-    rt.retrain(gold, f"{root}/models/station_delay_model", f"{root}/metrics", log_path, run_ts)
+    rt.retrain(gold, artifact_path or f"{root}/models/station_delay_model", f"{root}/metrics", log_path, run_ts)
     return read_layer(spark, log_path)
 
 

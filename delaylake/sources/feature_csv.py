@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from delaylake.sinks.files import EXACT_TEXT
 from delaylake.sources.tables import WAREHOUSE_FEATURE_SCHEMA
 
 # Field texts that stand for a missing value besides an empty field.
@@ -21,7 +22,7 @@ def read_features_csv(spark: SparkSession, path: str, schema: str = WAREHOUSE_FE
     """
     target = StructType.fromDDL(schema)
     text_schema = ", ".join(f"`{f.name}` string" for f in target.fields)
-    raw = spark.read.option("header", True).option("nullValue", "").schema(text_schema).csv(path)
+    raw = spark.read.options(header=True, nullValue="", multiLine=True, **EXACT_TEXT).schema(text_schema).csv(path)
     cols = []
     for f in target.fields:
         c = F.col(f.name)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from delaylake.functions.gtfs_realtime import feed_message_class
 from delaylake.operators import events, feeds, metrics, quality
+from delaylake.sinks.files import write_csv
+from delaylake.sources.feature_csv import read_features_csv
 from delaylake.sources.tables import FEED_SNAPSHOT_SCHEMA
 
 BASE = {"station": "A", "delay_minutes": 3, "timestamp": 1767225600.9}
@@ -283,3 +285,24 @@ def test_raw_feed_files_as_a_stream(spark, tmp_path):
     drain()
     got = sorted((r["entity_id"], r["delay_seconds"]) for r in spark.read.parquet(out).collect())
     assert got == [("a", 3), ("b", -4)]
+
+
+@pytest.mark.parametrize("body, whole", [
+    ('{"station": "A", "delay_minutes": 1, "timestamp": 1.0}', True),
+    ('{"station": "A}", "delay_minutes": 1, "timestamp": 1.0, "more": {"a": {}}}', True),
+    ('{"station": "A", "delay_minutes": 1}{"station": "B"}', False),
+    ('{"station": "A", "delay_minutes": 1} junk}', False),
+    ("{'station': 'A', 'delay_minutes': 1, 'timestamp': 1.0}", False),
+    ('{"station": "A", "delay_minutes": 1, "timestamp": NaN}', False),
+])
+def test_message_is_exactly_one_json_object(spark, body, whole):
+    df = spark.createDataFrame([(body.encode(),)], "value binary")
+    assert events.parse_events(df).first()["is_object"] is whole
+
+
+def test_csv_text_comes_back_exactly(spark, tmp_path):
+    texts = [" R1 ", "two\nlines", 'say "hi"', "back\\", "a,b", "08", None]
+    df = spark.createDataFrame([(t, float(k)) for k, t in enumerate(texts)], "route_id string, n double")
+    write_csv(df, str(tmp_path / "csv"))
+    back = read_features_csv(spark, str(tmp_path / "csv"), "route_id string, n double").orderBy("n")
+    assert [r["route_id"] for r in back.collect()] == texts
