@@ -14,8 +14,8 @@ from delaylake.llm.common import read_table
 from delaylake.llm.queries import tokenizer_file
 from delaylake.plans.workspace import run_folder
 
-#: Documents whose language is less sure than this are not kept.
-LEAST_LANGUAGE_SCORE = 0.5
+#: Documents whose language is less sure than this are not kept. Very short clean texts score 0.4 or so.
+LEAST_LANGUAGE_SCORE = 0.35
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from delaylake.operators import models
 from delaylake.plans import retrain as rt
-from delaylake.plans.station import LakePaths, build_bronze, build_gold, build_silver
+from delaylake.plans.station import LakePaths, gold_from_messages
 from delaylake.plans.station_jobs import STATION_GOLD_SQL
 from delaylake.plans.workspace import run_folder
 from delaylake.sinks.layers import append_layer
@@ -33,18 +33,16 @@ class GoldRun:
 
 
 def gold_layer(spark: SparkSession, data_dir: str, job: str) -> GoldRun:
-    """Build bronze, silver and gold from the landed messages under a new run folder.
+    """Build gold from the landed messages under a new run folder.
 
-    The newest broker time is observed while bronze is written, so the
+    The newest broker time is observed while gold is built, so the
     default run time costs no extra scan.
     """
     root = run_folder(spark, job)
     paths = LakePaths.under(root)
     obs = Observation("newest_message")
     messages = read_table(spark, data_dir, "station_messages").observe(obs, F.max("kafka_ts").alias("ts"))
-    build_bronze(messages, paths.bronze)
-    build_silver(spark, paths.bronze, paths.silver)
-    build_gold(spark, paths.silver, paths.gold)
+    gold_from_messages(messages, paths.gold)
     return GoldRun(read_layer(spark, paths.gold), root, obs.get["ts"])
 
 

@@ -56,6 +56,12 @@ def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> int:
     return _write_counted(metrics.station_metrics(read_layer(spark, silver_path)), gold_path, "gold_rows")
 
 
+def gold_from_messages(messages: DataFrame, gold_path: str) -> int:
+    """Gold straight from raw messages in one plan, for jobs that need no other layer; equal to the three steps above."""
+    silver = metrics.deduplicate(events.bronze_events(messages))
+    return _write_counted(metrics.station_metrics(silver), gold_path, "gold_rows")
+
+
 @dataclass
 class RefreshResult:
     report: DataFrame

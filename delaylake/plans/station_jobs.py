@@ -26,12 +26,14 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _built_lake(spark: SparkSession, data_dir: str, job: str, upto: str) -> lake.LakePaths:
+    """New layers up to bronze or silver, or gold alone."""
     paths = lake.LakePaths.under(run_folder(spark, job))
+    if upto == "gold":
+        lake.gold_from_messages(_messages(spark, data_dir), paths.gold)
+        return paths
     lake.build_bronze(_messages(spark, data_dir), paths.bronze)
-    if upto in ("silver", "gold"):
+    if upto == "silver":
         lake.build_silver(spark, paths.bronze, paths.silver)
-    if upto == "gold":
-        lake.build_gold(spark, paths.silver, paths.gold)
     return paths
 
 

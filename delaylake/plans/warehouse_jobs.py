@@ -8,6 +8,7 @@ warehouse, one fresh database per run.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,15 @@ from pyspark.sql import functions as F
 from delaylake.operators.feeds import route_hour_features
 from delaylake.operators.warehouse import ROUTE_HOUR_TABLE
 from delaylake.plans.feed_jobs import read_events, write_normalized_events
-from delaylake.plans.station import LakePaths, build_bronze, build_gold, build_silver
+from delaylake.plans.station import LakePaths, gold_from_messages
 from delaylake.plans.station_jobs import STATION_GOLD_SQL
 from delaylake.plans.workspace import run_folder
 from delaylake.sinks.warehouse import ROUTE_HOUR_COLUMN_TYPES, load_warehouse, load_warehouse_typed
 from delaylake.sources.layers import read_layer
 from delaylake.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 _CONF = "spark.delaylake.warehouse"
 STAND_IN_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
@@ -52,9 +55,7 @@ def _lower(df: DataFrame) -> DataFrame:
 
 def gold_for_loading(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     paths = LakePaths.under(run_folder(spark, job))
-    build_bronze(read_table(spark, data_dir, "station_messages"), paths.bronze)
-    build_silver(spark, paths.bronze, paths.silver)
-    build_gold(spark, paths.silver, paths.gold)
+    gold_from_messages(read_table(spark, data_dir, "station_messages"), paths.gold)
     return read_layer(spark, paths.gold)
 
 
@@ -71,7 +72,8 @@ def load_route_hour_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warehouse feature row conformed and appended to a newly created typed table, read back."""
     options = warehouse_options(spark)
     rows = read_table(spark, data_dir, "warehouse_features")
-    load_warehouse_typed(rows, options, "route_hour_features", ROUTE_HOUR_TABLE, ROUTE_HOUR_COLUMN_TYPES)
+    loaded = load_warehouse_typed(rows, options, "route_hour_features", ROUTE_HOUR_TABLE, ROUTE_HOUR_COLUMN_TYPES)
+    log.info("loaded %d rows into route_hour_features", loaded)
     back = _lower(read_table_back(spark, options, "route_hour_features"))
     return back.select(*[F.col(n).cast(t).alias(n) for n, t in ROUTE_HOUR_TABLE])
 
@@ -82,7 +84,8 @@ def feeds_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     write_normalized_events(read_table(spark, data_dir, "feed_snapshots"), f"{root}/events")
     features = route_hour_features(read_events(spark, f"{root}/events"))
     options = warehouse_options(spark)
-    load_warehouse_typed(features, options, "route_hour_features", ROUTE_HOUR_TABLE, ROUTE_HOUR_COLUMN_TYPES)
+    loaded = load_warehouse_typed(features, options, "route_hour_features", ROUTE_HOUR_TABLE, ROUTE_HOUR_COLUMN_TYPES)
+    log.info("loaded %d rows into route_hour_features", loaded)
     back = _lower(read_table_back(spark, options, "route_hour_features"))
     return back.select(*[F.col(n).cast(t).alias(n) for n, t in ROUTE_HOUR_TABLE])
 
