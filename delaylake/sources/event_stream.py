@@ -26,9 +26,10 @@ def read_event_stream(spark: SparkSession, options: dict) -> DataFrame:
         opts.setdefault("startingOffsets", "earliest")
         return spark.readStream.format("kafka").options(**opts).load()
     if fmt == "files":
-        from delaylake.sources.tables import STATION_MESSAGE_SCHEMA
+        from delaylake.sources.tables import FILES_PER_BATCH, STATION_MESSAGE_SCHEMA
 
         path = opts.pop("path")
+        opts.setdefault("maxFilesPerTrigger", FILES_PER_BATCH)
         schema = opts.pop("schema", STATION_MESSAGE_SCHEMA)
         return spark.readStream.schema(schema).options(**opts).parquet(path)
     raise ValueError(f"unknown event stream format: {fmt!r}")

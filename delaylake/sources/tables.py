@@ -61,10 +61,14 @@ def table_stream_location(spark: SparkSession, data_dir: str, name: str) -> dict
     return {"path": data_dir.rstrip("/"), "pathGlobFilter": f"{name}.parquet"}
 
 
+#: A backlog is read in micro-batches of at most so many files, so that a failure repeats one of them only.
+FILES_PER_BATCH = 1000
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table as a file stream with its fixed schema; new files are picked up as they land."""
     loc = table_stream_location(spark, data_dir, name)
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH)
     if "pathGlobFilter" in loc:
         reader = reader.option("pathGlobFilter", loc["pathGlobFilter"])
     return reader.parquet(loc["path"])
