@@ -16,6 +16,11 @@ def utc_wall_clock(ts: Column) -> Column:
     return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant."""
+    return utc_wall_clock(ts).cast("date")
+
+
 def utc_text(ts: Column, pattern: str) -> Column:
     """Format an instant in UTC with a ``date_format`` pattern."""
     return F.date_format(utc_wall_clock(ts), pattern)

@@ -36,15 +36,15 @@ def _struct(**fields) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields.items()])
 
 
-_TRIP = _struct(trip_id=StringType(), route_id=StringType(), start_date=StringType())
-_STOP_EVENT = _struct(delay=IntegerType(), time=LongType())
-_STOP_TIME_UPDATE = _struct(stop_sequence=LongType(), stop_id=StringType(), arrival=_STOP_EVENT, departure=_STOP_EVENT)
+# What the feed jobs read of an entity: a trip update's descriptor and its first stop update (``stop_id`` and
+# ``arrival_delay``), and an alert's codes with the routes it names.
 _ENTITY = _struct(
     id=StringType(),
-    is_deleted=BooleanType(),
-    trip_update=_struct(trip=_TRIP, stop_time_update=ArrayType(_STOP_TIME_UPDATE), timestamp=LongType()),
-    vehicle=_struct(trip=_TRIP, timestamp=LongType()),
-    alert=_struct(cause=IntegerType(), effect=IntegerType()),
+    trip_update=_struct(
+        trip_id=StringType(), route_id=StringType(), start_date=StringType(), stop_id=StringType(),
+        arrival_delay=IntegerType(),
+    ),
+    alert=_struct(cause=IntegerType(), effect=IntegerType(), route_ids=ArrayType(StringType())),
 )
 # Decoded snapshot: identity columns, decode outcome, header fields and nested entities.
 DECODED_FEED_SCHEMA = _struct(
@@ -111,7 +111,7 @@ def explode_entities(feeds: DataFrame) -> DataFrame:
     Trip-update snapshots give their entities with a trip update, alert
     snapshots those with an alert; vehicle-only entities and the other kind's
     parts give no row. ``entity_index`` is the position among all entities
-    of the snapshot; ``is_deleted`` is not read.
+    of the snapshot; whether an entity is marked deleted is not read.
     """
     exploded = feeds.where(F.col("decoded")).select(
         *_PASS_THROUGH, F.posexplode("entity").alias("entity_index", "entity")
@@ -159,16 +159,15 @@ def feed_events(entities: DataFrame, keep_zero_delay: bool = False) -> DataFrame
     is_alert = F.col("part") == "alert"
     tu = F.col("entity.trip_update")
     alert = F.col("entity.alert")
-    first = F.get(tu["stop_time_update"], 0)
-    arrival_delay = first["arrival"]["delay"]
+    arrival_delay = tu["arrival_delay"]
     delay = arrival_delay if keep_zero_delay else F.when(arrival_delay != 0, arrival_delay)
     events = with_feed_timestamp(entities.where(is_trip | is_alert)).select(
         F.when(is_trip, F.lit(TRIP_UPDATE)).otherwise(F.lit(SERVICE_ALERT)).alias("event_type"),
         "feed_timestamp_utc",
         F.col("entity.id").alias("entity_id"),
-        F.when(is_trip, F.nullif(tu["trip"]["trip_id"], F.lit(""))).alias("trip_id"),
-        F.when(is_trip, F.nullif(tu["trip"]["route_id"], F.lit(""))).alias("route_id"),
-        F.when(is_trip, F.nullif(first["stop_id"], F.lit(""))).alias("stop_id"),
+        F.when(is_trip, F.nullif(tu["trip_id"], F.lit(""))).alias("trip_id"),
+        F.when(is_trip, F.nullif(tu["route_id"], F.lit(""))).alias("route_id"),
+        F.when(is_trip, F.nullif(tu["stop_id"], F.lit(""))).alias("stop_id"),
         F.when(is_trip, delay).cast("int").alias("delay_seconds"),
         F.when(is_alert, alert["cause"].cast("string")).alias("cause"),
         F.when(is_alert, alert["effect"].cast("string")).alias("effect"),
@@ -256,6 +255,92 @@ def events_per_poll(feeds: DataFrame) -> DataFrame:
     )
 
 
+def published_changes(events: DataFrame) -> DataFrame:
+    """Events that tell something new: all but those repeating what their entity's previous poll said.
+
+    An entity is one ``event_type`` and ``entity_id``. Its event at one poll repeats the previous poll that had events of
+    the entity if one of those equals it in every other column but the time. Events equal in every column count once, so
+    files landed twice and entities repeated in a snapshot change nothing.
+
+    Times, not events, are looked up per entity: one row for each poll that had the entity, however many events it gave.
+    """
+    entity, at = ["event_type", "entity_id"], "feed_timestamp_utc"
+    columns = [c for c in EVENT_COLUMNS if c != "raw"]
+    said = [c for c in columns if c != at]
+    events = events.select(*columns).distinct()
+    polls = events.select(*entity, at).distinct().withColumn(
+        "_entity_before", F.lag(at).over(Window.partitionBy(*entity).orderBy(at)))
+    repeats = events.withColumn("_same_before", F.lag(at).over(Window.partitionBy(*said).orderBy(at)))
+    return (
+        repeats.join(polls, [*entity, at])
+        .where(F.col("_same_before").isNull() | (F.col("_same_before") != F.col("_entity_before")))
+        .select(*columns)
+    )
+
+
+def trip_runs(entities: DataFrame) -> DataFrame:
+    """One row per train run (``trip_id`` and ``start_date``) over all polls that carry it.
+
+    Updates without a trip id belong to no run; an empty start date is NULL, a value of its own. The last delay and route
+    are those of the latest poll that has one; within a poll the largest delay and the last route in code-point order win.
+    """
+    update = F.col("entity.trip_update")
+    seen = entities.where(F.col("part") == "trip_update").select(
+        update["trip_id"].alias("trip_id"),
+        F.nullif(update["start_date"], F.lit("")).alias("start_date"),
+        F.nullif(update["route_id"], F.lit("")).alias("route_id"),
+        update["arrival_delay"].alias("delay"),
+        "fetched_at",
+    ).where("trip_id != ''")
+
+    def latest(name: str):
+        return F.max(F.when(F.col(name).isNotNull(), F.struct("fetched_at", name)))[name]
+
+    return seen.groupBy("trip_id", "start_date").agg(
+        latest("route_id").alias("route_id"),
+        F.min("fetched_at").alias("first_seen_at"),
+        F.max("fetched_at").alias("last_seen_at"),
+        F.count_distinct("fetched_at").alias("polls"),
+        latest("delay").alias("last_delay_seconds"),
+        F.max("delay").alias("max_delay_seconds"),
+    )
+
+
+def route_alert_impact(feeds: DataFrame) -> DataFrame:
+    """Each route's delays in polls where a service alert names it, beside its delays in the other polls.
+
+    Only polls with a decodable alert snapshot count, since without one it is unknown whether an alert was out. One read
+    of the decoded snapshots, no join: updates and alerts are summed up per poll and route, then per route.
+    """
+    is_trip, is_alert = F.col("feed_kind") == TRIP_FEED, F.col("feed_kind") == ALERT_FEED
+    found = "struct<route_id:string,delay:int,named:boolean>"
+    updates = F.transform("entity", lambda e: F.struct(
+        e["trip_update"]["route_id"].alias("route_id"), e["trip_update"]["arrival_delay"].alias("delay"),
+        F.lit(False).alias("named")).cast(found))
+    updates = F.filter(updates, lambda u: (u["route_id"] != "") & u["delay"].isNotNull())
+    routes = F.array_distinct(F.flatten(F.transform("entity", lambda e: F.coalesce(e["alert"]["route_ids"], F.array().cast("array<string>")))))
+    # The row without a route says that the poll has an alert snapshot.
+    alerts = F.transform(F.concat(routes, F.array(F.lit(None).cast("string"))), lambda r: F.struct(
+        r.alias("route_id"), F.lit(None).cast("int").alias("delay"), F.lit(True).alias("named")).cast(found))
+    rows = feeds.where(F.col("decoded")).select(
+        "fetched_at", F.inline(F.when(is_trip, updates).when(is_alert, alerts)))
+    per_poll = rows.groupBy("fetched_at", "route_id").agg(
+        F.count("delay").alias("n"), F.sum("delay").alias("total"), F.max("named").alias("named"))
+    poll = Window.partitionBy("fetched_at")
+    per_poll = per_poll.withColumn("alerts_known", F.max(F.col("route_id").isNull()).over(poll)).where("alerts_known AND n > 0")
+    named = F.col("named")
+
+    def split(rows):
+        n = F.sum(F.when(rows, F.col("n")).otherwise(0))
+        return n, F.try_divide(F.sum(F.when(rows, F.col("total"))).cast("double"), n)
+
+    (alert_n, alert_mean), (other_n, other_mean) = split(named), split(~named)
+    return per_poll.groupBy("route_id").agg(
+        alert_n.alias("alert_updates"), alert_mean.alias("alert_avg_delay_seconds"),
+        other_n.alias("other_updates"), other_mean.alias("other_avg_delay_seconds"),
+    )
+
+
 def route_hour_features(events: DataFrame) -> DataFrame:
     """Route-hour delay features from normalized events.
 

@@ -155,3 +155,30 @@ def feed_event_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'feed-violations')}/events"
     write_normalized_events(_snapshots(spark, data_dir), path)
     return read_events(spark, path, valid=False)
+
+
+def publish_feed_changes(spark: SparkSession, data_dir: str, sink_options: dict | None = None) -> DataFrame:
+    """Only the valid events that changed since the entity's previous poll, published as keyed JSON messages.
+
+    ``sink_options`` names the broker and topic as for ``publish_events``; without them the messages go to a folder.
+    Returns the published events; how many each poll publishes is written beside them.
+    """
+    root = run_folder(spark, "publish-changes")
+    write_normalized_events(_snapshots(spark, data_dir), f"{root}/events")
+    overwrite_layer(feeds.published_changes(read_events(spark, f"{root}/events", valid=True)), f"{root}/changes")
+    changes = read_layer(spark, f"{root}/changes")
+    sink = sink_options or {"format": "files", "path": f"{root}/published"}
+    published = publish_events(feed_messages(feeds.with_raw_payload(changes)), sink)
+    overwrite_layer(changes.groupBy("feed_timestamp_utc").agg(F.count(F.lit(1)).alias("published")), f"{root}/published_per_poll")
+    log.info("published %d changed feed events; counts per poll in %s/published_per_poll", published, root)
+    return changes
+
+
+def trip_run_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each train run across the polls that republish it: when it was seen, its latest known delay and its worst."""
+    return feeds.trip_runs(feeds.explode_entities(feeds.decode_feed(_snapshots(spark, data_dir))))
+
+
+def route_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's delays while a service alert names the route, beside its delays while none does."""
+    return feeds.route_alert_impact(feeds.decode_feed(_snapshots(spark, data_dir)))

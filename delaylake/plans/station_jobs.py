@@ -136,6 +136,18 @@ def encode_station_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("key string, value string").json(f"{root}/published")
 
 
+def station_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station spelling in gold beside the main spelling of the same name."""
+    paths = _built_lake(spark, data_dir, "spellings", "gold")
+    return metrics.main_spellings(read_layer(spark, paths.gold))
+
+
+def ingest_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily health of the topic: messages received, rejected and resent, new events, and those of an earlier day."""
+    parsed = events.parse_events(_messages(spark, data_dir).select("kafka_ts", "value"), keep=["kafka_ts"])
+    return metrics.ingest_health(events.with_event_time(parsed).withColumn("reason", events.reject_reason()))
+
+
 # --- The same results in DuckDB SQL over the raw tables -------------------------------------
 
 # Parsed messages: body text, JSON type of each field, typed values and reject reason.
@@ -235,3 +247,30 @@ GOLD_SCHEMA_SQL = """
 SELECT * FROM (VALUES (1, 'station', 'string', true), (2, 'avg_delay', 'double', true),
                       (3, 'num_events', 'bigint', true)) AS t(position, column_name, data_type, nullable)
 """
+
+STATION_SPELLINGS_SQL = rf"""
+WITH named AS (
+  SELECT *, trim(regexp_replace(lower(nfc_normalize(station)), '[\s\x0B\x{{85}}\p{{Z}}]+', ' ', 'g')) AS name
+  FROM ({STATION_GOLD_SQL})
+)
+SELECT station, first_value(station) OVER (PARTITION BY name ORDER BY num_events DESC, station) AS main_station, num_events
+FROM named
+"""
+
+INGEST_HEALTH_BY_DAY_SQL = f"""
+WITH m AS (
+  SELECT timezone('UTC', kafka_ts)::DATE AS arrival_date, station, delay_minutes, timestamp, kafka_ts,
+         NOT coalesce(is_object AND station IS NOT NULL AND delay_minutes IS NOT NULL
+                      AND timestamp IS NOT NULL AND NOT isnan(timestamp), false) AS rejected
+  FROM ({PARSED_MESSAGES_SQL})
+), ranked AS (
+  SELECT *, NOT rejected AND row_number() OVER (
+    PARTITION BY rejected, station, delay_minutes, timestamp ORDER BY kafka_ts) = 1 AS is_new
+  FROM m
+)
+SELECT arrival_date, count(*) AS messages, count(*) FILTER (WHERE rejected) AS rejected,
+       count(*) FILTER (WHERE NOT rejected AND NOT is_new) AS resent, count(*) FILTER (WHERE is_new) AS new_events,
+       count(*) FILTER (WHERE is_new AND trunc(timestamp) BETWEEN -62135596800 AND 253402300799
+                        AND trunc(timestamp) < epoch(arrival_date)) AS late_events
+FROM ranked GROUP BY arrival_date
+"""
