@@ -8,11 +8,12 @@ features built from the landed feeds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from delaylake.operators import models
 from delaylake.plans.feed_jobs import build_route_hour_features
 from delaylake.plans.workspace import run_folder
-from delaylake.sinks.files import write_scored_csv
+from delaylake.sinks.files import write_csv, write_scored_csv
 from delaylake.sources.feature_csv import read_features_csv
 from delaylake.sources.tables import WAREHOUSE_FEATURE_SCHEMA, read_table
 
@@ -52,7 +53,7 @@ def score_route_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_and_save(_history(spark, data_dir), artifact)
     scored = models.score_features(models.load_model(artifact), _history(spark, data_dir))
     write_scored_csv(scored, f"{root}/scored")
-    return read_features_csv(spark, f"{root}/scored", SCORED_SCHEMA)
+    return read_features_csv(spark, f"{root}/scored", SCORED_SCHEMA, complete=True)
 
 
 def route_hour_model_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,33 @@ def route_hour_model_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame
     fresh = build_route_hour_features(spark, data_dir, "route-hour-e2e-features", keep_zero_delay=False)
     scored = models.score_features(models.load_model(artifact), fresh)
     write_scored_csv(scored, f"{root}/scored")
-    return read_features_csv(spark, f"{root}/scored", FRESH_SCORED_SCHEMA)
+    return read_features_csv(spark, f"{root}/scored", FRESH_SCORED_SCHEMA, complete=True)
+
+
+def score_csv(spark: SparkSession, csv_path: str, artifact_path: str, out_path: str, complete: bool = False) -> DataFrame:
+    """Score a feature CSV with a saved model, without refitting; writes the scored rows as CSV and returns them read back.
+
+    Fails if there is no model at ``artifact_path``. ``complete`` is that of ``read_features_csv``.
+    """
+    model = models.load_model(artifact_path)
+    scored = models.score_features(model, read_features_csv(spark, csv_path, complete=complete))
+    write_scored_csv(scored, out_path)
+    return read_features_csv(spark, out_path, SCORED_SCHEMA, complete=True)
+
+
+def backtest_route_hour_model(spark: SparkSession, data_dir: str, first_date: str = "2026-02-01") -> DataFrame:
+    """The route-hour model's error per route on dates it has not seen.
+
+    Rows before ``first_date`` train the model; the others reach it as a CSV, scored with the saved artifact.
+    """
+    root = run_folder(spark, "backtest-route-hour")
+    rows = models.fill_missing(_history(spark, data_dir))
+    fit_and_save(rows.where(F.col("event_date") < first_date), f"{root}/models/route_hour_formula_model")
+    write_csv(rows.where(F.col("event_date") >= first_date), f"{root}/later")
+    scored = score_csv(spark, f"{root}/later", f"{root}/models/route_hour_formula_model", f"{root}/scored", complete=True)
+    over = F.col("predicted_avg_delay") - F.col("avg_delay_seconds")
+    return scored.groupBy("route_id").agg(
+        F.count(F.lit(1)).alias("scored_rows"), F.avg(F.abs(over)).alias("mae"), F.avg(over).alias("bias"))
 
 
 # --- The same results in DuckDB SQL over the raw tables -------------------------------------

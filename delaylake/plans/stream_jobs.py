@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from delaylake.operators import models, quality
 from delaylake.plans.feed_jobs import read_events
 from delaylake.plans.model_jobs import gold_layer
+from delaylake.plans.station_jobs import SILVER_STATION_EVENTS_SQL
 from delaylake.plans.workspace import run_folder
 from delaylake.sources.event_stream import read_event_stream
 from delaylake.sources.layers import read_layer
 from delaylake.sources.tables import read_table_stream, table_stream_location
+from delaylake.streaming import live_delays
 from delaylake.streaming.feed_stream import normalize_feed_stream as start_feed_stream
 from delaylake.streaming.predictions import predict_stream
 from delaylake.streaming.station_ingest import ingest_bronze
@@ -39,6 +41,14 @@ def ingest_station_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_layer(spark, bronze)
 
 
+def live_station_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delay and event count per station and day after the stream has consumed every landed topic record."""
+    root = run_folder(spark, "live-delays")
+    raw = read_event_stream(spark, {"format": "files", **table_stream_location(spark, data_dir, "station_messages")})
+    live_delays.live_station_delays(raw, f"{root}/days", f"{root}/_checkpoints/days", DRAIN).awaitTermination()
+    return live_delays.read_live_delays(spark, f"{root}/days")
+
+
 def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty rows of the whole streamed bronze folder, in no set order."""
     bronze = stream_bronze(spark, data_dir, run_folder(spark, "bronze-preview"))
@@ -69,4 +79,10 @@ def predict_station_delay_stream(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+# --- The same results in DuckDB SQL over the raw tables -------------------------------------
 
+LIVE_STATION_DELAYS_SQL = f"""
+SELECT station, timezone('UTC', event_time)::DATE AS event_day, avg(delay_minutes)::DOUBLE AS avg_delay,
+       count(*) AS num_events
+FROM ({SILVER_STATION_EVENTS_SQL}) WHERE event_time IS NOT NULL GROUP BY ALL
+"""

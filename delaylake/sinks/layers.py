@@ -19,7 +19,7 @@ def append_layer(df: DataFrame, path: str) -> None:
     writer.parquet(path)
 
 
-def _hadoop_path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -44,7 +44,7 @@ def append_stream(
     make Spark skip batch ids the sink log has seen, so that pairing is refused.
     """
     spark = stream.sparkSession
-    if not _hadoop_path_exists(spark, f"{checkpoint.rstrip('/')}/offsets") and _hadoop_path_exists(
+    if not path_exists(spark, f"{checkpoint.rstrip('/')}/offsets") and path_exists(
         spark, f"{path.rstrip('/')}/_spark_metadata"
     ):
         raise ValueError(
