@@ -1,13 +1,18 @@
-"""Command line: run one table-level job, as a scheduler task would.
+"""Command line: run one table-level job, or one task of a standing lake, as a scheduler would.
 
     python -m delaylake list
     python -m delaylake run station_gold --data s3a://bucket/landed --out s3a://bucket/reports/gold
     python -m delaylake run retrain_station_model --data /landed --run-ts 2026-03-31T02:00:00
     spark-submit --py-files delaylake.zip -m delaylake run refresh_lake --data /landed --show 20
+    python -m delaylake refresh --lake /lake --landing /landing
+    python -m delaylake ingest --lake /lake --broker host:9092 --topic stations
+    python -m delaylake retrain --lake /lake --model /models/station --run-ts 2026-03-31T02:00:00
+    python -m delaylake score --csv /exports/features --model /models/route_hour --out /exports/scored
 
 The session comes from ``spark-submit`` (or ``getOrCreate`` locally); jobs write
 their layers under ``spark.checkpoint.dir``. ``--out`` writes the job's
-result as Parquet; ``--show`` prints its first rows.
+result as Parquet; ``--show`` prints its first rows. ``refresh`` takes in new messages and rebuilds silver and gold in
+place; ``ingest`` runs until stopped; ``retrain`` and ``score`` use the lake's gold and a saved model.
 """
 
 from __future__ import annotations
@@ -20,7 +25,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from delaylake.plans import feature_jobs, feed_jobs, model_jobs, station_jobs, stream_jobs, warehouse_jobs
+from delaylake.plans import feature_jobs, feed_jobs, model_jobs, standing_lake, station_jobs, stream_jobs, warehouse_jobs
+from delaylake.plans.retrain import retrain
+from delaylake.plans.station import LakePaths
+from delaylake.sources.layers import read_layer
 
 _MODULES = (station_jobs, model_jobs, feed_jobs, feature_jobs, warehouse_jobs, stream_jobs)
 
@@ -51,6 +59,40 @@ def parse_run_ts(text: str) -> dt.datetime:
     return ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)
 
 
+def _add_lake_tasks(sub) -> None:
+    for name, text in (("refresh", "take in new messages, rebuild silver and gold"), ("ingest", "take in messages until stopped")):
+        task = sub.add_parser(name, help=text)
+        task.add_argument("--lake", required=True, help="folder of the lake")
+        source = task.add_mutually_exclusive_group(required=True)
+        source.add_argument("--landing", help="folder where the topic's records land as Parquet files")
+        source.add_argument("--broker", help="Kafka bootstrap servers")
+        task.add_argument("--topic", help="topic to subscribe to, with --broker")
+    train = sub.add_parser("retrain", help="train the station model on the lake's gold")
+    train.add_argument("--lake", required=True, help="folder of the lake")
+    train.add_argument("--model", required=True, help="where the model is saved, replacing any earlier one")
+    train.add_argument("--run-ts", required=True, help="run time, ISO 8601 (UTC when no offset is given)")
+    score = sub.add_parser("score", help="score a feature CSV with a saved route-hour model")
+    for option, text in (("--csv", "CSV to score"), ("--model", "saved model"), ("--out", "scored CSV, overwritten")):
+        score.add_argument(option, required=True, help=text)
+
+
+def _run_lake_task(spark, args: argparse.Namespace) -> None:
+    if args.command == "score":
+        feature_jobs.score_csv(spark, args.csv, args.model, args.out)
+    elif args.command == "retrain":
+        gold = read_layer(spark, LakePaths.under(args.lake).gold)
+        retrain(gold, args.model, f"{args.lake}/metrics", f"{args.lake}/model_runs", parse_run_ts(args.run_ts)).show(truncate=False)
+    else:
+        source = {"format": "files", "path": args.landing} if args.landing else {
+            "kafka.bootstrap.servers": args.broker, "subscribe": args.topic}
+        if args.command == "ingest":
+            standing_lake.ingest(spark, source, args.lake).awaitTermination()
+        else:
+            result = standing_lake.refresh(spark, source, args.lake)
+            result.report.show(truncate=False)
+            result.changes.show(truncate=False)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="delaylake", description="Run a delaylake job over landed tables.")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -61,7 +103,15 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here as Parquet (overwriting)")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--run-ts", help="run time of a training job, ISO 8601 (UTC when no offset is given)")
+    _add_lake_tasks(sub)
     args = parser.parse_args(argv)
+    if getattr(args, "broker", None) and not args.topic:
+        parser.error("--broker needs --topic")
+    if args.command not in ("list", "run"):
+        from pyspark.sql import SparkSession
+
+        _run_lake_task(SparkSession.builder.appName(f"delaylake-{args.command}").getOrCreate(), args)
+        return 0
 
     registry = jobs()
     if args.command == "list":

@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from delaylake import cli
 from delaylake.operators import models
 from delaylake.operators.metrics import main_spellings
 from delaylake.plans import feature_jobs, station_jobs, stream_jobs
@@ -46,6 +47,17 @@ def test_two_refreshes_of_one_lake(spark, tmp_path):
     assert sorted(spark_rows(again.changes)) == [("A", 4.0, 3, 4.0, 3), ("B", 1.0, 1, 1.0, 1)]
 
 
+def test_lake_tasks_from_the_command_line(spark, tmp_path, capfd):
+    lake, landing = str(tmp_path / "lake"), str(tmp_path / "landing")
+    land(spark, landing, [("A", 2, 1.0), ("B", 4, 2.0)])
+    assert cli.main(["refresh", "--lake", lake, "--landing", landing]) == 0
+    land(spark, landing, [("A", 4, 3.0)])
+    assert cli.main(["refresh", "--lake", lake, "--landing", landing]) == 0
+    assert sorted(spark_rows(spark.read.parquet(f"{lake}/gold"))) == [("A", 3.0, 2), ("B", 4.0, 1)]
+    assert cli.main(["retrain", "--lake", lake, "--model", str(tmp_path / "model"), "--run-ts", "2026-03-31T02:00:00"]) == 0
+    assert spark.read.parquet(f"{lake}/model_runs").first().rows_seen == 2
+
+
 def test_live_delays_across_a_restart(spark, tmp_path):
     landing, days, checkpoint = (str(tmp_path / n) for n in ("landing", "days", "checkpoint"))
     source = land(spark, landing, [("A", 2, 1.0), ("A", 4, DAY + 1.0)])
