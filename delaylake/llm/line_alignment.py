@@ -1,15 +1,16 @@
 """Removing passages that a document shares with an earlier one, by aligning the two line by line.
 
-A line is often too common to say anything. So each line is hashed together with the lines that follow it, up to a
-minimum number of words; such a rare hash names a passage. The first document that holds a hash is the partner of every
-later one. Each pair is aligned by patience diff over those hashes, and the aligned passages leave the later document.
-Hence a passage keeps its first copy, and a group of any number of copies makes one pair for each copy.
+A line is often too common to say anything. So each line is hashed together with its neighbours, up to a minimum number
+of words; such a rare hash names a passage. The first document that holds a hash is the partner of every later one. Each
+pair is aligned by patience diff over the hashes they share, and the aligned passages leave the later document. Hence a
+passage keeps its first copy, and a group of any number of copies makes one pair for each copy.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -18,50 +19,33 @@ from pyspark.sql import functions as F
 
 from delaylake.llm.common import checkpointed, map_batches, utf8
 
-PASSAGES = "doc_id long, keys array<long>, starts array<int>, ends array<int>"
+PASSAGES = "doc_id long, passages array<struct<key long, first int, last int>>"
 
 
-def passages(text: bytes | None, min_words: int) -> tuple[list[int], list[int], list[int]]:
-    """For each line from which a passage of ``min_words`` can start: its hash, first and last line number.
+def passages(text: bytes | None, min_words: int) -> list[dict[str, int]]:
+    """The shortest runs of lines with ``min_words`` words from each line on and up to each line, in order.
 
-    Lines without a word are passed over; white space between words doesn't matter.
+    Any longer run is made of such ones, whatever the lengths of its lines. Each has the hash ``key`` of its words and
+    its ``first`` and ``last`` line number. Lines without a word are passed over; white space between words doesn't matter.
     """
     lines = [(at, words) for at, line in enumerate((text or b"").split(b"\n")) if (words := line.split())]
     hashes = [xxhash.xxh64_digest(b" ".join(words)) for _, words in lines]
-    keys, starts, ends, last, held = [], [], [], 0, 0
-    for first, (at, words) in enumerate(lines):
-        while held < min_words and last < len(lines):
-            held += len(lines[last][1])
-            last += 1
-        if held < min_words:
-            break
-        keys.append(xxhash.xxh64_intdigest(b"".join(hashes[first:last])) - (1 << 63))
-        starts.append(at)
-        ends.append(lines[last - 1][0])
-        held -= len(words)
-    return keys, starts, ends
-
-
-def patience_matches(earlier: list[int], later: list[int]) -> list[int]:
-    """Positions in ``later`` that align with ``earlier``: the longest increasing run over their common elements.
-
-    The n-th occurrence of an element on one side is matched with the n-th on the other.
+    upto = [0, *accumulate(len(words) for _, words in lines)]
+    runs = {(a, bisect_left(upto, upto[a] + min_words)) for a in range(len(lines)) if upto[-1] - upto[a] >= min_words}
+    runs |= {(bisect_right(upto, upto[b] - min_words) - 1, b) for b in range(1, len(upto)) if upto[b] >= min_words}
+    return [{"key": xxhash.xxh64_intdigest(b"".join(hashes[a:b])) - (1 << 63), "first": lines[a][0], "last": lines[b - 1][0]}
+            for a, b in sorted(runs)]
+
+
+def patience_matches(places: list[int]) -> list[int]:
+    """Positions in ``places`` of a longest increasing run, found by dealing them onto piles.
+
+    ``places`` says where the elements of one side stand on the other, so the run is what both have in the same order.
     """
-    where: dict[tuple[int, int], int] = {}
-    seen: dict[int, int] = {}
-    for at, key in enumerate(earlier):
-        where[key, seen.setdefault(key, 0)] = at
-        seen[key] += 1
-    common: list[tuple[int, int]] = []
-    seen = {}
-    for at, key in enumerate(later):
-        if (place := where.get((key, seen.setdefault(key, 0)))) is not None:
-            common.append((at, place))
-        seen[key] += 1
     tops: list[int] = []
     piles: list[int] = []
     back: list[int] = []
-    for k, (_, place) in enumerate(common):
+    for k, place in enumerate(places):
         pile = bisect_left(tops, place)
         back.append(piles[pile - 1] if pile else -1)
         if pile == len(tops):
@@ -71,53 +55,55 @@ def patience_matches(earlier: list[int], later: list[int]) -> list[int]:
             tops[pile], piles[pile] = place, k
     found, k = [], piles[-1] if piles else -1
     while k >= 0:
-        found.append(common[k][0])
+        found.append(k)
         k = back[k]
     return found[::-1]
 
 
-def aligned_lines(earlier: list[int], later: list[int], starts: list[int], ends: list[int]) -> list[tuple[int, int]]:
+def aligned_lines(shared: list[dict[str, int]]) -> list[dict[str, int]]:
     """Line ranges of the later document in passages aligned with the earlier one, joined where they touch.
 
-    Passages that stand in another order cross the alignment; what remains is aligned again until nothing is shared.
+    ``shared`` are the passages of both in the later one's order, each with its ``place`` in the earlier one. Repeats of
+    an aligned passage go with it. Passages that stand in another order cross the alignment; what remains is aligned
+    again until nothing is shared.
     """
-    held, rest, found = set(earlier), list(range(len(later))), []
-    while rest := [k for k in rest if later[k] in held]:
-        matched = {rest[k] for k in patience_matches(earlier, [later[k] for k in rest])}
-        found += matched
-        rest = [k for k in rest if k not in matched]
-    ranges: list[tuple[int, int]] = []
-    for k in sorted(found):
-        if ranges and starts[k] <= ranges[-1][1] + 1:
-            ranges[-1] = (ranges[-1][0], max(ranges[-1][1], ends[k]))
+    rest, found = shared, []
+    while rest:
+        aligned = {rest[k]["place"] for k in patience_matches([x["place"] for x in rest])}
+        found += [x for x in rest if x["place"] in aligned]
+        rest = [x for x in rest if x["place"] not in aligned]
+    ranges: list[dict[str, int]] = []
+    for x in sorted(found, key=lambda x: (x["first"], x["last"])):
+        if ranges and x["first"] <= ranges[-1]["last"] + 1:
+            ranges[-1]["last"] = max(ranges[-1]["last"], x["last"])
         else:
-            ranges.append((starts[k], ends[k]))
+            ranges.append({"first": x["first"], "last": x["last"]})
     return ranges
 
 
 def shared_passages(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id``, its ``partners`` (earlier documents) and the line ``ranges`` it shares with them."""
+    """``doc_id``, its ``partners`` (earlier documents) and the line ``ranges`` it shares with them.
+
+    A pair is aligned over the passages that the earlier document was first to hold, so a long document that is the
+    partner of many is never sent to each of them.
+    """
+    range_type = pa.struct([("first", pa.int32()), ("last", pa.int32())])
 
     def hashed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        found = [passages(t, min_words) for t in utf8(batch["text"])]
-        kinds = (pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()))
-        yield pa.record_batch([batch["doc_id"], *(pa.array([x[k] for x in found], kind) for k, kind in enumerate(kinds))],
-                              names=["doc_id", "keys", "starts", "ends"])
+        kind = pa.list_(pa.struct([("key", pa.int64()), *range_type]))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "passages": pa.array([passages(t, min_words) for t in utf8(batch["text"])], kind)})
 
     def align(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        columns = [batch[c].to_pylist() for c in ("earlier", "keys", "starts", "ends")]
-        ranges = [[{"first": a, "last": b} for a, b in aligned_lines(*x)] for x in zip(*columns, strict=True)]
-        kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
-        yield pa.record_batch([batch["doc_id"], batch["partner"], pa.array(ranges, kind)], names=["doc_id", "partner", "ranges"])
+        ranges = pa.array([aligned_lines(x) for x in batch["shared"].to_pylist()], pa.list_(range_type))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "partner": batch["partner"], "ranges": ranges})
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    held = checkpointed(map_batches(rows, hashed, PASSAGES).where(F.size("keys") > 0))
-    keys = held.select("doc_id", F.explode(F.array_distinct("keys")).alias("key"))
-    first = keys.groupBy("key").agg(F.min("doc_id").alias("partner"), F.max("doc_id").alias("last")).where("partner < last")
-    pairs = keys.join(first.drop("last"), "key").where("doc_id > partner").select("doc_id", "partner").distinct()
-    earlier = held.select(F.col("doc_id").alias("partner"), F.col("keys").alias("earlier"))
-    both = pairs.join(earlier, "partner").join(held, "doc_id")
-    found = map_batches(both, align, "doc_id long, partner long, ranges array<struct<first int, last int>>")
+    held = checkpointed(map_batches(rows, hashed, PASSAGES).select("doc_id", F.inline("passages")))
+    earliest = held.groupBy("key").agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.max("doc_id").alias("latest")).where(
+        "earliest.doc_id < latest").select("key", F.col("earliest.doc_id").alias("partner"), F.col("earliest.first").alias("place"))
+    pairs = held.join(earliest, "key").where("doc_id > partner").groupBy("doc_id", "partner").agg(
+        F.sort_array(F.collect_list(F.struct("first", "last", "place"))).alias("shared"))
+    found = map_batches(pairs, align, "doc_id long, partner long, ranges array<struct<first int, last int>>")
     return found.groupBy("doc_id").agg(F.sort_array(F.collect_set("partner")).alias("partners"),
                                        F.array_distinct(F.flatten(F.collect_list("ranges"))).alias("ranges"))
 

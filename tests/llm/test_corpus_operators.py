@@ -136,11 +136,34 @@ def test_shared_passages_leave_the_later_document(docs, texts, none):
     assert line_alignment.remove_shared_passages(none).count() == 0
 
 
-def test_crossed_passages_are_aligned_too():
-    first, second = list(range(5)), list(range(10, 15))
-    later = second + [99] + first
-    spans = line_alignment.aligned_lines(first + second, later, list(range(11)), list(range(11)))
-    assert spans == [(0, 4), (6, 10)]
+def test_crossed_and_repeated_passages_are_aligned_too():
+    places = [10, 11, 12, None, 0, 1, 2, None, 11, 11]
+    shared = [{"first": k, "last": k, "place": p} for k, p in enumerate(places) if p is not None]
+    assert line_alignment.aligned_lines(shared) == [{"first": a, "last": b} for a, b in ((0, 2), (4, 6), (8, 9))]
+
+
+def test_every_shared_run_of_lines_leaves_whatever_their_lengths(spark):
+    rng = random.Random(8)
+    lines = [" ".join(f"w{k}x{j}" for j in range(rng.choice((1, 3, 10, 24, 25, 40)))) for k in range(60)]
+    texts = []
+    for k in range(40):
+        own = [f"own {k} {j}" for j in range(5)]
+        for _ in range(3):
+            at = rng.randrange(60)
+            own[rng.randrange(5)] += "\n" + "\n".join(lines[at : at + rng.randint(1, 6)])
+        texts.append("\n".join(own))
+    rows = line_alignment.remove_shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    runs = lambda t: {tuple(t[a:b]) for a in range(len(t)) for b in range(a + 1, len(t) + 1) if len(" ".join(t[a:b]).split()) >= 25}
+    seen = set()
+    for k, text in enumerate(texts):
+        split, gone = text.split("\n"), set()
+        for a in range(len(split)):
+            for b in range(a + 1, len(split) + 1):
+                if tuple(split[a:b]) in seen:
+                    gone |= set(range(a, b))
+        left = "\n".join(x for at, x in enumerate(split) if at not in gone)
+        assert next(r["text"] for r in rows if r["doc_id"] == k) == left
+        seen |= runs(split)
 
 
 def test_shards_are_even_and_whole(docs, texts, none):
