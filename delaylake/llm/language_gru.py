@@ -167,9 +167,12 @@ def fit_languages(labelled: DataFrame, documents: int = 400, characters: int = 4
     hashed place; that bounds what the driver holds. Rows without a text or language are left out.
     """
     named = labelled.where("lang is not null and text is not null and length(trim(text)) > 0")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = named.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(
-        F.col("place") <= documents).select("doc_id", "lang").distinct()
+    # First within parts of a language, as one language may have most documents; the first of all are among those.
+    chosen = named.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(64)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents).drop("place")
+    chosen = chosen.select("doc_id", "lang").distinct()
     start = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.greatest(F.length("text") - characters + 1, F.lit(1))).cast("int") + 1
     rows = named.join(F.broadcast(chosen), ["doc_id", "lang"]).select(
         "doc_id", "lang", F.substring("text", start, F.lit(characters)).alias("text")).collect()

@@ -17,6 +17,8 @@ from delaylake.llm.common import WORD, checkpointed
 #: Rates are held as whole multiples of this part of a copy, so that sums don't depend on their order.
 UNIT = 1 << 20
 NEWTON_STEPS = 24
+#: Parts of a source that are worked on side by side, since one source may hold much of a corpus.
+PARTS = 256
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
@@ -72,6 +74,11 @@ def _running(df: DataFrame, value: Column, parts: list[str], order: list[str | C
         name, F.col("_before") + F.col("_within")).drop("_value", "_within", "_before")
 
 
+def _with_source_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """``rows`` joined with the one row of their source in ``facts``, part by part, so that no source is one task's work."""
+    return rows.join(facts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["source_key", "part"])
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, seed: int = 7) -> DataFrame:
     """How many ``copies`` of each row of ``docs`` (``doc_id``, ``text``, ``source``) the mix takes.
 
@@ -87,17 +94,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
         F.struct(F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name")).alias("source_key"),
         F.col("tokens").alias("source_size"), "target",
         F.least(F.lit(most * UNIT), F.round(F.exp("log_rate") * UNIT).cast("long")).alias("rate"))
-    rows = rows.join(rates, "source_key").withColumn("random", F.xxhash64(F.lit(seed), "doc_id", "size"))
+    rows = rows.withColumn("random", F.xxhash64(F.lit(seed), "doc_id", "size"))
+    rows = _with_source_facts(rows.withColumn("part", F.pmod("random", F.lit(PARTS)).cast("int")), rates)
     # Documents of like size follow each other, largest first: what one is rounded up, the next is rounded down.
-    rows = rows.withColumns({"class": -F.floor(4 * F.log2(F.col("size") + 1)).cast("int"),
-                             "part": F.pmod("random", F.lit(32)).cast("int")})
+    rows = rows.withColumn("class", -F.floor(4 * F.log2(F.col("size") + 1)).cast("int"))
     order = [F.desc("size"), "random", "doc_id"]
     rows = _running(rows, F.col("rate"), ["class", "part"], order, "before")
     whole = lambda x: F.floor((x + UNIT // 2) / F.lit(UNIT)).cast("long")
     rows = checkpointed(rows.withColumn("copies", whole(F.col("before") + F.col("rate")) - whole(F.col("before"))))
     missing = rows.groupBy("source_key").agg(
         (F.round(F.first("target")) - F.sum(F.col("copies") * F.col("size"))).cast("long").alias("missing"))
-    rows = rows.join(missing, "source_key")
+    rows = _with_source_facts(rows, missing)
     # Documents that can change by one copy do so, smallest first, as long as their sizes fit into what is missing.
     able = F.when(F.col("missing") > 0, F.col("copies") < most).otherwise(F.col("copies") > 0) & (
         F.col("size") <= F.abs("missing"))
