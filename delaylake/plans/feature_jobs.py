@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylake.operators import models
+from delaylake.operators import formula_model
+from delaylake.operators.models import fill_missing
 from delaylake.plans.feed_jobs import build_route_hour_features
 from delaylake.plans.workspace import run_folder
 from delaylake.sinks.files import write_csv, write_scored_csv
@@ -30,20 +31,20 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse feature rows with every missing value replaced by zero ("0" for text)."""
-    return models.fill_missing(_history(spark, data_dir))
+    return fill_missing(_history(spark, data_dir))
 
 
-def fit_and_save(history: DataFrame, artifact_path: str):
-    model = models.fit_formula_model(history)
-    models.save_model(model, artifact_path)
-    return model
+def fit_and_save(history: DataFrame, artifact_path: str) -> DataFrame:
+    """Fit the formula model on ``history``, save it and return the saved one."""
+    formula_model.save_formula_model(formula_model.fit_formula_model(history), artifact_path)
+    return formula_model.load_formula_model(history.sparkSession, artifact_path)
 
 
 def fit_route_hour_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the route-hour formula model, one row per term; the model is saved as an artifact."""
     root = run_folder(spark, "fit-route-hour")
     model = fit_and_save(_history(spark, data_dir), f"{root}/models/route_hour_formula_model")
-    return spark.createDataFrame(models.formula_terms(model), "term string, estimate double")
+    return formula_model.formula_terms(model)
 
 
 def score_route_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def score_route_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "score-route-hour")
     artifact = f"{root}/models/route_hour_formula_model"
     fit_and_save(_history(spark, data_dir), artifact)
-    scored = models.score_features(models.load_model(artifact), _history(spark, data_dir))
+    scored = formula_model.score_features(formula_model.load_formula_model(spark, artifact), _history(spark, data_dir))
     write_scored_csv(scored, f"{root}/scored")
     return read_features_csv(spark, f"{root}/scored", SCORED_SCHEMA, complete=True)
 
@@ -62,7 +63,7 @@ def route_hour_model_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame
     artifact = f"{root}/models/route_hour_formula_model"
     fit_and_save(_history(spark, data_dir), artifact)
     fresh = build_route_hour_features(spark, data_dir, "route-hour-e2e-features", keep_zero_delay=False)
-    scored = models.score_features(models.load_model(artifact), fresh)
+    scored = formula_model.score_features(formula_model.load_formula_model(spark, artifact), fresh)
     write_scored_csv(scored, f"{root}/scored")
     return read_features_csv(spark, f"{root}/scored", FRESH_SCORED_SCHEMA, complete=True)
 
@@ -72,8 +73,8 @@ def score_csv(spark: SparkSession, csv_path: str, artifact_path: str, out_path:
 
     Fails if there is no model at ``artifact_path``. ``complete`` is that of ``read_features_csv``.
     """
-    model = models.load_model(artifact_path)
-    scored = models.score_features(model, read_features_csv(spark, csv_path, complete=complete))
+    model = formula_model.load_formula_model(spark, artifact_path)
+    scored = formula_model.score_features(model, read_features_csv(spark, csv_path, complete=complete))
     write_scored_csv(scored, out_path)
     return read_features_csv(spark, out_path, SCORED_SCHEMA, complete=True)
 
@@ -84,7 +85,7 @@ def backtest_route_hour_model(spark: SparkSession, data_dir: str, first_date: st
     Rows before ``first_date`` train the model; the others reach it as a CSV, scored with the saved artifact.
     """
     root = run_folder(spark, "backtest-route-hour")
-    rows = models.fill_missing(_history(spark, data_dir))
+    rows = fill_missing(_history(spark, data_dir))
     fit_and_save(rows.where(F.col("event_date") < first_date), f"{root}/models/route_hour_formula_model")
     write_csv(rows.where(F.col("event_date") >= first_date), f"{root}/later")
     scored = score_csv(spark, f"{root}/later", f"{root}/models/route_hour_formula_model", f"{root}/scored", complete=True)

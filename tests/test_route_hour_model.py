@@ -1,8 +1,9 @@
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from delaylake.operators import models
+from delaylake.operators import formula_model as models
 from delaylake.plans import feature_jobs as fjobs
 from tests import feed_brute_force as brute
 from tests.helpers import assert_matches_sql, assert_same_multiset, spark_rows
@@ -52,7 +53,7 @@ def test_formula_example(spark):
         "r string, x double, y double",
     )
     model = models.fit_formula_model(df, label="y", numeric=["x"], ordinal=[], categorical=["r"])
-    terms = dict(models.formula_terms(model))
+    terms = dict(models.formula_terms(model).collect())
     assert terms == pytest.approx({"intercept": 1.0, "x": 2.0, "r=b": 10.0, "r=c": 20.0})
     unseen = spark.createDataFrame([("z", 1.0, None)], "r string, x double, y double")
     assert models.score_features(model, unseen).first()["predicted_avg_delay"] == pytest.approx(3.0)
@@ -97,4 +98,17 @@ def test_end_to_end_scores_fresh_features(spark, medium):
 def test_formula_without_categories(spark):
     df = spark.createDataFrame([(1.0, 3.0), (2.0, 5.0), (4.0, 9.0)], "x double, y double")
     model = models.fit_formula_model(df, label="y", numeric=["x"], ordinal=[], categorical=[])
-    assert dict(models.formula_terms(model)) == pytest.approx({"intercept": 1.0, "x": 2.0})
+    assert dict(models.formula_terms(model).collect()) == pytest.approx({"intercept": 1.0, "x": 2.0})
+
+
+def test_many_levels_fit_exactly(spark):
+    level = F.col("id") % 6000
+    day = F.floor(F.col("id") / 6000) % 3
+    x = F.pmod(F.xxhash64("id"), F.lit(1000)) / 10
+    df = spark.range(30_000).select(
+        F.format_string("r%04d", level).alias("r"), F.format_string("d%d", day).alias("d"), x.alias("x"),
+        (5 + 2 * x + 3 * day + level / 7).alias("y"))
+    model = models.fit_formula_model(df, label="y", numeric=("x",), ordinal=(), categorical=("d", "r"))
+    got = dict(models.formula_terms(model).collect())
+    expected = {"intercept": 5, "x": 2, "d=d1": 3, "d=d2": 6} | {f"r=r{k:04d}": k / 7 for k in range(1, 6000)}
+    assert set(got) == set(expected) and max(abs(got[t] - v) for t, v in expected.items()) < 1e-6
