@@ -167,8 +167,8 @@ def fit_languages(labelled: DataFrame, documents: int = 400, characters: int = 4
     hashed place; that bounds what the driver holds. Rows without a text or language are left out.
     """
     named = labelled.where("lang is not null and text is not null and length(trim(text)) > 0")
-    # First within parts of a language, as one language may have most documents; the first of all are among those.
-    chosen = named.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(64)).alias("part"))
+    # First within groups of input partitions, as one language may have most documents; the first of all are among those.
+    chosen = named.select("doc_id", "lang", (F.spark_partition_id() % 32).alias("part"))
     for group in (["lang", "part"], ["lang"]):
         order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
         chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents).drop("place")
