@@ -154,16 +154,44 @@ def test_every_shared_run_of_lines_leaves_whatever_their_lengths(spark):
         texts.append("\n".join(own))
     rows = line_alignment.remove_shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     runs = lambda t: {tuple(t[a:b]) for a in range(len(t)) for b in range(a + 1, len(t) + 1) if len(" ".join(t[a:b]).split()) >= 25}
-    seen = set()
+    holders = Counter(x for t in texts for x in set(t.split("\n")) if len(x.split()) >= 8)
+    first = {}
     for k, text in enumerate(texts):
-        split, gone = text.split("\n"), set()
+        split, gone, partners = text.split("\n"), set(), set()
         for a in range(len(split)):
             for b in range(a + 1, len(split) + 1):
-                if tuple(split[a:b]) in seen:
+                if tuple(split[a:b]) in first:
                     gone |= set(range(a, b))
+                    partners.add(first[tuple(split[a:b])])
+        for partner in partners:
+            gone |= set(line_alignment.common_lines(split, texts[partner].split("\n")))
         left = "\n".join(x for at, x in enumerate(split) if at not in gone)
         assert next(r["text"] for r in rows if r["doc_id"] == k) == left
-        seen |= runs(split)
+        for run in runs(split) | {(x,) for x in split if 2 <= holders[x] <= 20}:
+            first.setdefault(run, k)
+
+
+def test_overlap_with_an_edit_every_few_lines_leaves(spark):
+    line = lambda k: " ".join(f"v{k}x{j}" for j in range(10))
+    old = [x for k in range(9) for x in (line(k), "yes", "", f"old {k}")]
+    new = [x for k in range(9) for x in (line(k), "yes", "", f"new {k}")]
+    other = ["yes", "its own line of text", "yes"]
+    rows = spark.createDataFrame([(k, "\n".join(t)) for k, t in enumerate((old, new, other))], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in line_alignment.remove_shared_passages(rows).collect()}
+    assert found[1]["text"].split() == " ".join(f"new {k}" for k in range(9)).split() and found[1]["partners"] == [0]
+    assert [found[k]["text"] for k in (0, 2)] == ["\n".join(old), "\n".join(other)]
+
+
+def test_common_lines_keep_their_order():
+    rng = random.Random(4)
+    assert line_alignment.common_lines("axbycz", "abc") == [0, 2, 4]
+    assert line_alignment.common_lines("xaya", "aa") == [1, 3]
+    for _ in range(300):
+        a, b = ("".join(rng.choices("abcdef", k=rng.randint(0, 12))) for _ in range(2))
+        found = line_alignment.common_lines(a, b)
+        rest = iter(b)
+        assert found == sorted(set(found)) and all(a[k] in rest for k in found)
+        assert bool(found) == bool(set(a) & set(b))
 
 
 def test_shards_are_even_and_whole(docs, texts, none):
