@@ -6,11 +6,11 @@ their columns until the last stage packs them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaylake.llm import language_gru, line_alignment, packing, simhash_anchors, source_mix
-from delaylake.llm.common import read_table
+from delaylake.llm.common import checkpointed, read_table
 from delaylake.llm.queries import tokenizer_file
 from delaylake.plans.workspace import run_folder
 
@@ -34,15 +34,32 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of every group of near duplicates."""
-    found = simhash_anchors.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return docs.join(found.where("doc_id = component_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The document with the smallest ``doc_id`` of every group of near duplicates.
+
+    Rows are told apart by a key of their own, so ids may be missing or repeated; a missing one comes last.
+    """
+    # Kept once, since the keys would change where the table is read in other splits.
+    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
+    found = simhash_anchors.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    first = rows.select("_row", order.alias("order")).join(
+        found.select(F.col("doc_id").alias("_row"), "component_id"), "_row").groupBy("component_id").agg(F.min("order").alias("first"))
+    return rows.join(first.select(F.col("first._row").alias("_row")), "_row", "left_semi").select(docs.columns)
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
-    copies = source_mix.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    """Each document as often as the mix of sources takes it.
+
+    Documents are told apart by id, source and text together, so ids may be missing or repeated. Rows that are alike in
+    all three take the copies found for them in turn.
+    """
+    rows = docs.withColumn("_key", F.xxhash64("doc_id", F.lit(0), "source", F.lit(0), "text"))
+    copies = source_mix.mix_sources(rows.select(F.col("_key").alias("doc_id"), "text", "source")).groupBy(
+        F.col("doc_id").alias("_key")).agg(F.sort_array(F.collect_list(F.col("copies").cast("int"))).alias("_copies")).where(
+        F.exists("_copies", lambda n: n > 0))
+    turn = F.row_number().over(Window.partitionBy("_key").orderBy("doc_id"))
+    taken = rows.join(copies, "_key").withColumn("_taken", F.element_at("_copies", turn))
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_taken")))).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
