@@ -11,8 +11,11 @@ TAG = re.compile(
 ATTRIBUTE = re.compile(r"(?:^|[\s/\"'])(?:(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))|(hidden)(?=[\s/]|$))", re.I)
 NAME = re.compile(r"[a-z]+|(?<=[a-z])[A-Z][a-z]+|[A-Z]+")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Their content is no markup; it is passed over up to the closing tag.
-RAW = frozenset("script style textarea title noscript template iframe svg math select object audio video canvas".split())
+#: Their content is no markup or no text of the page; it is passed over up to the closing tag.
+RAW = frozenset(
+    "script style textarea title noscript template iframe svg annotation annotation-xml select object audio video canvas".split())
+#: Those that a slash at the end of the tag closes, as in XML; elsewhere it means nothing.
+CLOSED_BY_SLASH = frozenset("svg annotation annotation-xml".split())
 BLOCK = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead "
@@ -78,6 +81,8 @@ def blocks(page: str) -> list[Block]:
                 links = sum(x[0] == "a" for x in path) if links else 0
             continue
         if tag in RAW:
+            if tag in CLOSED_BY_SLASH and match[3].endswith("/"):
+                continue
             closing = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = closing.end() if closing else len(page)
             continue

@@ -301,3 +301,9 @@ def test_odd_pages(spark):
     found = {r["page_id"]: r for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[1]["text"] == "A & B\nOne two three\nFour five." and found[1]["n_chars"] == len(found[1]["text"])
     assert [found[k]["text"] for k in (2, 3, 5)] == [""] * 3
+
+
+def test_icons_and_formulas_beside_text():
+    page = ("<p><svg class='icon' viewBox='0 0 9 9'/>After the icon<p>Let <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn>"
+            "<annotation encoding='application/x-tex'>x = 2</annotation></semantics></math> be.<math/><p><svg><text>drawn</text></svg>Last")
+    assert [b.text for b in html_blocks.blocks(page)] == ["After the icon", "Let x=2 be.", "Last"]
