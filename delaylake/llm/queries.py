@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylake.llm import (
+    exact_duplicates,
     exact_shuffle,
     language_gru,
     line_alignment,
@@ -84,3 +85,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces packed into sequences of 2048."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of all documents with the same text stays: the one with the largest id."""
+    return exact_duplicates.find_exact_duplicates(read_table(spark, data_dir, "documents"))
