@@ -38,26 +38,32 @@ def _struct(**fields) -> StructType:
 
 # What the feed jobs read of an entity: a trip update's descriptor and its first stop update (``stop_id`` and
 # ``arrival_delay``), and an alert's codes with the routes it names.
-_ENTITY = _struct(
-    id=StringType(),
-    trip_update=_struct(
-        trip_id=StringType(), route_id=StringType(), start_date=StringType(), stop_id=StringType(),
-        arrival_delay=IntegerType(),
-    ),
-    alert=_struct(cause=IntegerType(), effect=IntegerType(), route_ids=ArrayType(StringType())),
-)
-# Decoded snapshot: identity columns, decode outcome, header fields and nested entities.
-DECODED_FEED_SCHEMA = _struct(
-    snapshot_id=LongType(),
-    feed_kind=StringType(),
-    fetched_at=TimestampType(),
-    decoded=BooleanType(),
-    decode_error=StringType(),
-    header_version=StringType(),
-    header_timestamp=LongType(),
-    entity_count=IntegerType(),
-    entity=ArrayType(_ENTITY),
-)
+_TRIP = dict(
+    trip_id=StringType(), route_id=StringType(), start_date=StringType(), stop_id=StringType(), arrival_delay=IntegerType())
+_STOPS = ArrayType(_struct(stop_sequence=LongType(), stop_id=StringType(), arrival_delay=IntegerType()))
+
+
+def _decoded_schema(**more_of_a_trip) -> StructType:
+    """Decoded snapshot: identity columns, decode outcome, header fields and nested entities."""
+    entity = _struct(
+        id=StringType(),
+        trip_update=_struct(**_TRIP, **more_of_a_trip),
+        alert=_struct(cause=IntegerType(), effect=IntegerType(), route_ids=ArrayType(StringType())),
+    )
+    return _struct(
+        snapshot_id=LongType(),
+        feed_kind=StringType(),
+        fetched_at=TimestampType(),
+        decoded=BooleanType(),
+        decode_error=StringType(),
+        header_version=StringType(),
+        header_timestamp=LongType(),
+        entity_count=IntegerType(),
+        entity=ArrayType(entity),
+    )
+
+
+DECODED_FEED_SCHEMA = _decoded_schema()
 
 _PASS_THROUGH = ("snapshot_id", "feed_kind", "fetched_at")
 
@@ -70,13 +76,13 @@ EVENT_COLUMNS = [
 DECODE_SLICE_ROWS = 256
 
 
-def _decode_batches(batches, require_trip_descriptor: bool = False):
+def _decode_batches(batches, require_trip_descriptor: bool = False, schema: StructType = DECODED_FEED_SCHEMA):
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_schema
 
     from delaylake.functions.gtfs_realtime import decode_to_arrow
 
-    arrow_schema = to_arrow_schema(DECODED_FEED_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
     decoded_types = {f.name: f.type for f in arrow_schema if f.name not in _PASS_THROUGH}
     for batch in batches:
         for start in range(0, batch.num_rows, DECODE_SLICE_ROWS):
@@ -89,7 +95,7 @@ def _decode_batches(batches, require_trip_descriptor: bool = False):
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
 
-def decode_feed(snapshots: DataFrame, require_trip_descriptor: bool = False) -> DataFrame:
+def decode_feed(snapshots: DataFrame, require_trip_descriptor: bool = False, all_stops: bool = False) -> DataFrame:
     """Decode every snapshot's bytes into nested feed columns, flagging those that fail.
 
     Output: ``snapshot_id, feed_kind, fetched_at`` as given; ``decoded``;
@@ -98,11 +104,13 @@ def decode_feed(snapshots: DataFrame, require_trip_descriptor: bool = False) ->
     A snapshot that does not decode keeps its row with ``decoded = false``.
     Required fields are the feed header, its version and every entity id;
     ``require_trip_descriptor`` adds a trip update's trip descriptor.
+    ``all_stops`` adds the array ``stops`` of all stop updates to each trip update.
     """
     ensure_importable(snapshots.sparkSession)
     cols = snapshots.select(*_PASS_THROUGH, "content")
     strict = bool(require_trip_descriptor)
-    return cols.mapInArrow(lambda batches: _decode_batches(batches, strict), DECODED_FEED_SCHEMA)
+    schema = _decoded_schema(stops=_STOPS) if all_stops else DECODED_FEED_SCHEMA
+    return cols.mapInArrow(lambda batches: _decode_batches(batches, strict, schema), schema)
 
 
 def explode_entities(feeds: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylake.operators import feeds
+from delaylake.operators import disruptions, feeds, stop_delays
 from delaylake.plans.workspace import run_folder
 from delaylake.sinks.layers import overwrite_layer
 from delaylake.sinks.messages import encode_messages, publish_events
@@ -182,3 +182,19 @@ def trip_run_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's delays while a service alert names the route, beside its delays while none does."""
     return feeds.route_alert_impact(feeds.decode_feed(_snapshots(spark, data_dir)))
+
+
+def stop_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where trains lose or make up time: the mean delay gained between each pair of successive stops."""
+    entities = feeds.explode_entities(feeds.decode_feed(_snapshots(spark, data_dir), all_stops=True))
+    return stop_delays.delay_gains(stop_delays.latest_stop_delays(entities))
+
+
+def alert_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When every service alert appeared and ended, and how many train runs it touched.
+
+    The decoded feeds are written once, since alerts, polls and trip updates are each read from them.
+    """
+    path = f"{run_folder(spark, 'alert-lifetimes')}/decoded"
+    overwrite_layer(feeds.decode_feed(_snapshots(spark, data_dir)), path)
+    return disruptions.alert_lifetimes(read_layer(spark, path))

@@ -94,3 +94,53 @@ def test_no_snapshots(spark, small):
     decoded = fj.feeds.decode_feed(none)
     assert trip_runs(fj.feeds.explode_entities(decoded)).count() == 0
     assert route_alert_impact(decoded).count() == 0
+
+
+def test_delay_gained_between_stops(spark, feed_dir):
+    delays, ids = defaultdict(dict), defaultdict(dict)
+    for fetched, entities in polls(feed_dir, "trip_updates"):
+        for e in entities:
+            trip = e.trip_update.trip
+            for stop in e.trip_update.stop_time_update if trip.trip_id else ():
+                if stop.HasField("stop_sequence"):
+                    run, place = (trip.trip_id, trip.start_date), stop.stop_sequence
+                    delays[run].setdefault(place, [])
+                    if stop.arrival.HasField("delay"):
+                        delays[run][place].append((fetched, stop.arrival.delay))
+                    if stop.stop_id:
+                        ids[run].setdefault(place, []).append((fetched, stop.stop_id))
+    gains = defaultdict(list)
+    for run, places in delays.items():
+        order = sorted(places)
+        for a, b in zip(order, order[1:]):
+            if places[a] and places[b] and a in ids[run] and b in ids[run]:
+                start, end = max(ids[run][a])[1], max(ids[run][b])[1]
+                if start != end:
+                    gains[start, end].append(max(places[b])[1] - max(places[a])[1])
+    expected = [(*pair, len(found), sum(found) / len(found)) for pair, found in gains.items()]
+    assert expected
+    assert_same_multiset(spark_rows(fj.stop_delay_gain(spark, feed_dir)), expected)
+
+
+def test_alert_lifetimes(spark, feed_dir):
+    alerts = defaultdict(lambda: defaultdict(set))
+    for fetched, entities in polls(feed_dir, "service_alerts"):
+        alerts[fetched]
+        for e in entities:
+            if e.HasField("alert"):
+                alerts[fetched][e.id] |= {part.route_id for part in e.alert.informed_entity if part.route_id}
+    updates = {(fetched, e.trip_update.trip.route_id, (e.trip_update.trip.trip_id, e.trip_update.trip.start_date))
+               for fetched, entities in polls(feed_dir, "trip_updates") for e in entities if e.trip_update.trip.trip_id}
+    times, expected = sorted(alerts), []
+    for entity in {e for found in alerts.values() for e in found}:
+        series = []
+        for k, at in enumerate([*times, None]):
+            if at is not None and entity in alerts[at]:
+                series.append(at)
+            elif series:
+                routes = set().union(*(alerts[t][entity] for t in series))
+                runs = {run for t, route, run in updates if series[0] <= t <= series[-1] and route in routes}
+                expected.append((entity, series[0], series[-1], at, len(series), len(runs)))
+                series = []
+    assert expected
+    assert_same_multiset([_utc(r) for r in spark_rows(fj.alert_lifetimes(spark, feed_dir))], [_utc(r) for r in expected])
