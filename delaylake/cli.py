@@ -5,6 +5,7 @@
     python -m delaylake run retrain_station_model --data /landed --run-ts 2026-03-31T02:00:00
     spark-submit --py-files delaylake.zip -m delaylake run refresh_lake --data /landed --show 20
     python -m delaylake refresh --lake /lake --landing /landing
+    python -m delaylake refresh-feeds --lake /lake --landing /feeds
     python -m delaylake ingest --lake /lake --broker host:9092 --topic stations
     python -m delaylake retrain --lake /lake --model /models/station --run-ts 2026-03-31T02:00:00
     python -m delaylake score --csv /exports/features --model /models/route_hour --out /exports/scored
@@ -25,12 +26,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from delaylake.plans import feature_jobs, feed_jobs, model_jobs, standing_lake, station_jobs, stream_jobs, warehouse_jobs
+from delaylake.plans import feature_jobs, feed_jobs, feed_lake, history_jobs, model_jobs, standing_lake, station_jobs, stream_jobs, warehouse_jobs
 from delaylake.plans.retrain import retrain
 from delaylake.plans.station import LakePaths
 from delaylake.sources.layers import read_layer
 
-_MODULES = (station_jobs, model_jobs, feed_jobs, feature_jobs, warehouse_jobs, stream_jobs)
+_MODULES = (station_jobs, model_jobs, feed_jobs, feature_jobs, warehouse_jobs, stream_jobs, history_jobs)
 
 
 def _is_job(fn: Callable) -> bool:
@@ -67,6 +68,9 @@ def _add_lake_tasks(sub) -> None:
         source.add_argument("--landing", help="folder where the topic's records land as Parquet files")
         source.add_argument("--broker", help="Kafka bootstrap servers")
         task.add_argument("--topic", help="topic to subscribe to, with --broker")
+    feeds = sub.add_parser("refresh-feeds", help="take in new feed files, bring the route-hour features up to date")
+    feeds.add_argument("--lake", required=True, help="folder of the lake")
+    feeds.add_argument("--landing", required=True, help="folder with one folder of .pb files for each feed")
     train = sub.add_parser("retrain", help="train the station model on the lake's gold")
     train.add_argument("--lake", required=True, help="folder of the lake")
     train.add_argument("--model", required=True, help="where the model is saved, replacing any earlier one")
@@ -79,6 +83,8 @@ def _add_lake_tasks(sub) -> None:
 def _run_lake_task(spark, args: argparse.Namespace) -> None:
     if args.command == "score":
         feature_jobs.score_csv(spark, args.csv, args.model, args.out)
+    elif args.command == "refresh-feeds":
+        feed_lake.refresh(spark, args.landing, args.lake).report.show(truncate=False)
     elif args.command == "retrain":
         gold = read_layer(spark, LakePaths.under(args.lake).gold)
         retrain(gold, args.model, f"{args.lake}/metrics", f"{args.lake}/model_runs", parse_run_ts(args.run_ts)).show(truncate=False)

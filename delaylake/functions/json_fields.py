@@ -64,9 +64,16 @@ def is_json_number(v: Column) -> Column:
     return kind.isin(*_INTEGER_KINDS, *_FLOAT_KINDS) | kind.startswith("DECIMAL")
 
 
-def text_or_number(v: Column) -> Column:
-    """A JSON string as is, a JSON number as its text, anything else NULL."""
-    return F.when((json_kind(v) == "STRING") | is_json_number(v), F.try_variant_get(v, "$", "string"))
+def text_or_number(v: Column, body: Column, name: str) -> Column:
+    """A JSON string as is, a JSON number as its text, anything else NULL.
+
+    Variants keep a number's value but not how it was written (``7.0``, ``1e3``), so fractions and exponents are looked up in
+    ``body`` behind the field's ``name``: the text that has this value.
+    """
+    text, kind = F.try_variant_get(v, "$", "string"), json_kind(v)
+    written = F.regexp_extract_all(body, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda x: x.try_cast("double") == F.try_variant_get(v, "$", "double"))
+    return F.when((kind == "STRING") | kind.isin(*_INTEGER_KINDS), text).when(is_json_number(v), F.coalesce(F.get(same, F.lit(0)), text))
 
 
 def int32(v: Column) -> Column:

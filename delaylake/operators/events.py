@@ -38,9 +38,9 @@ def parse_events(df: DataFrame, value: str = "value", keep: list[str] | None = N
     parsed = text.select(*keep, "_text", jf.parse_object(F.col("_text"), STATION_FIELDS).alias("_msg"))
     msg = F.col("_msg")
     whole = F.col("is_object")
-    typed = parsed.select(*keep, "_msg", jf.is_object(msg, F.col("_text")).alias("is_object")).select(
+    typed = parsed.select(*keep, "_msg", "_text", jf.is_object(msg, F.col("_text")).alias("is_object")).select(
         *keep,
-        F.when(whole, jf.text_or_number(msg["station"])).alias("station"),
+        F.when(whole, jf.text_or_number(msg["station"], F.col("_text"), "station")).alias("station"),
         F.when(whole, jf.int32(msg["delay_minutes"])).alias("delay_minutes"),
         F.when(whole, jf.double_or_nan_text(msg["timestamp"])).alias("timestamp"),
         "is_object",

@@ -75,10 +75,14 @@ def fit_formula_model(
 
 
 def _fit(rows: DataFrame, numbers: list[tuple[str, str]], categorical: list[str]) -> DataFrame:
-    levels = rows.agg(*[F.approx_count_distinct(c).alias(c) for c in [*categorical, "no category"]]).first().asDict()
+    inputs, names = [f"number {k}" for k in range(len(numbers))], [(*x, None) for x in numbers]
+    facts = rows.agg(*[F.approx_count_distinct(c).alias(c) for c in [*categorical, "no category"]], *[F.avg(c).alias(c) for c in inputs]).first()
+    levels = {c: facts[c] for c in [*categorical, "no category"]}
     largest = max(levels, key=levels.get)
     others = [c for c in categorical if c != largest and levels[c] > 1]
-    inputs, names = [f"number {k}" for k in range(len(numbers))], [(*x, None) for x in numbers]
+    # Numbers are measured from their means, so that the products of a column far from zero keep its variation.
+    centres = [facts[c] or 0.0 for c in inputs]
+    rows = rows.withColumns({c: F.col(c) - F.lit(x) for c, x in zip(inputs, centres, strict=True)})
     if others:
         # In descending order the alphabetically first level is last, which the encoder leaves out.
         indexer = StringIndexer(inputCols=others, outputCols=[f"{c} index" for c in others], stringOrderType="alphabetDesc")
@@ -96,7 +100,8 @@ def _fit(rows: DataFrame, numbers: list[tuple[str, str]], categorical: list[str]
     rest = F.zip_with("mean", F.array(*[F.lit(-x) for x in estimates], F.lit(1.0)), lambda x, y: x * y)
     effects = means.select("level", F.aggregate(rest, F.lit(0.0), lambda x, y: x + y).alias("effect"))
     base = effects.agg(F.min(F.struct("level", "effect")).alias("base")).first()["base"]
-    solved = [("intercept", None, None, base["effect"]), *((*name, x) for name, x in zip(names, estimates, strict=True))]
+    moved = sum(x * centre for x, centre in zip(estimates, centres))  # the intercept belongs to numbers measured from zero
+    solved = [("intercept", None, None, base["effect"] - moved), *((*name, x) for name, x in zip(names, estimates, strict=True))]
     return rows.sparkSession.createDataFrame(solved, TERMS).union(effects.where(F.col("level") != base["level"]).select(
         F.lit("category"), F.lit(largest), "level", F.col("effect") - base["effect"]))
 

@@ -23,6 +23,7 @@ from delaylake.plans.workspace import run_folder
 from delaylake.sinks.warehouse import ROUTE_HOUR_COLUMN_TYPES, load_warehouse, load_warehouse_typed
 from delaylake.sources.layers import read_layer
 from delaylake.sources.tables import read_table
+from delaylake.sources.warehouse import read_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -45,12 +46,10 @@ def warehouse_options(spark: SparkSession) -> dict:
     return {"url": f"jdbc:derby:memory:delaylake_{uuid.uuid4().hex};create=true", "driver": STAND_IN_DRIVER}
 
 
-def read_table_back(spark: SparkSession, options: dict, table: str) -> DataFrame:
-    return spark.read.format("jdbc").options(**options).option("dbtable", table).load()
-
-
-def _lower(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
+def read_table_back(spark: SparkSession, options: dict, table: str, columns: list[str], count: str, loaded: int) -> DataFrame:
+    """A loaded table, read in ranges of the numeric column ``count``; one for every 100,000 rows loaded, 2 to 64."""
+    ranges = min(64, max(2, loaded // 100_000))
+    return read_warehouse(spark, options, table, columns, partition_column=count, num_partitions=ranges)
 
 
 def gold_for_loading(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
@@ -64,8 +63,8 @@ def load_gold_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = gold_for_loading(spark, data_dir, "load-gold")
     options = warehouse_options(spark)
     loaded = load_warehouse(gold, options, "station_metrics_gold")
-    back = _lower(read_table_back(spark, options, "station_metrics_gold"))
-    return back.select("station", "avg_delay", "num_events", F.lit(loaded).cast("bigint").alias("loaded"))
+    back = read_table_back(spark, options, "station_metrics_gold", ["station", "avg_delay", "num_events"], "num_events", loaded)
+    return back.select("*", F.lit(loaded).cast("bigint").alias("loaded"))
 
 
 def load_route_hour_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +73,7 @@ def load_route_hour_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "warehouse_features")
     loaded = load_warehouse_typed(rows, options, "route_hour_features", ROUTE_HOUR_TABLE, ROUTE_HOUR_COLUMN_TYPES)
     log.info("loaded %d rows into route_hour_features", loaded)
-    back = _lower(read_table_back(spark, options, "route_hour_features"))
+    back = read_table_back(spark, options, "route_hour_features", [n for n, _ in ROUTE_HOUR_TABLE], "tu_events", loaded)
     return back.select(*[F.col(n).cast(t).alias(n) for n, t in ROUTE_HOUR_TABLE])
 
 
@@ -86,7 +85,7 @@ def feeds_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     options = warehouse_options(spark)
     loaded = load_warehouse_typed(features, options, "route_hour_features", ROUTE_HOUR_TABLE, ROUTE_HOUR_COLUMN_TYPES)
     log.info("loaded %d rows into route_hour_features", loaded)
-    back = _lower(read_table_back(spark, options, "route_hour_features"))
+    back = read_table_back(spark, options, "route_hour_features", [n for n, _ in ROUTE_HOUR_TABLE], "tu_events", loaded)
     return back.select(*[F.col(n).cast(t).alias(n) for n, t in ROUTE_HOUR_TABLE])
 
 

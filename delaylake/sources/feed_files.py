@@ -25,17 +25,27 @@ def read_feed_snapshots(spark: SparkSession, path: str, feed_kind: str | None =
 
 
 def read_feed_files(
-    spark: SparkSession, path: str, feed_kind: str, glob: str = "*.pb", stream: bool = False
+    spark: SparkSession, path: str, feed_kind: str | None = None, glob: str = "*.pb", stream: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Read raw protobuf files of one feed; the file's modification time stands for the fetch time."""
+    """Read raw protobuf files of one feed; the file's modification time stands for the fetch time.
+
+    Without a ``feed_kind``, ``path`` holds a folder of files for each feed, named after its kind. A stream takes in new
+    files however old they are, ``files_per_batch`` at a time.
+    """
     reader = spark.readStream if stream else spark.read
     df = reader.format("binaryFile").option("pathGlobFilter", glob)
     if stream:
-        df = df.schema(BINARY_FILE_SCHEMA)
+        # By default Spark's file streams skip files a week older than the newest one they have seen.
+        df = df.schema(BINARY_FILE_SCHEMA).option("maxFileAge", "36500d")
+        if files_per_batch:
+            df = df.option("maxFilesPerTrigger", str(files_per_batch))
+    if feed_kind is None:
+        df = df.option("recursiveFileLookup", "true")
     df = df.load(path)
     return df.select(
         F.xxhash64("path").alias("snapshot_id"),
-        F.lit(feed_kind).alias("feed_kind"),
+        (F.lit(feed_kind) if feed_kind else F.element_at(F.split("path", "/"), -2)).alias("feed_kind"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("path").alias("landed_path"),
         "content",

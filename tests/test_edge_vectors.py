@@ -42,6 +42,14 @@ def test_kept_variants(spark, body, station):
     assert row[0] == station
 
 
+@pytest.mark.parametrize("number", ["7.0", "1.50", "1e3", "-0.10", "12345678901234567890", "0.1E-2", "7"])
+def test_station_number_keeps_its_text(spark, number):
+    # Made up: other numbers stand behind the same name in a nested object and in a text.
+    body = f'{{"x":{{"station": 5.5}},"note":"\\"station\\": 8.0","station" : {number} ,"delay_minutes":3,"timestamp":1.0}}'
+    [row] = _bronze_of(spark, [body])
+    assert row[0] == number
+
+
 @pytest.mark.parametrize(
     "body",
     [

@@ -112,3 +112,14 @@ def test_many_levels_fit_exactly(spark):
     got = dict(models.formula_terms(model).collect())
     expected = {"intercept": 5, "x": 2, "d=d1": 3, "d=d2": 6} | {f"r=r{k:04d}": k / 7 for k in range(1, 6000)}
     assert set(got) == set(expected) and max(abs(got[t] - v) for t, v in expected.items()) < 1e-6
+
+
+def test_number_far_from_zero_keeps_its_slope(spark):
+    seconds = F.lit(1_770_000_000.0) + F.col("id") % 97
+    df = spark.range(3000).select(seconds.alias("x"), F.format_string("r%d", F.col("id") % 5).alias("r"),
+                                  (7 + 2 * (seconds - 1_770_000_000) + F.col("id") % 5).alias("y"))
+    model = models.fit_formula_model(df, label="y", numeric=("x",), ordinal=(), categorical=("r",))
+    terms = dict(models.formula_terms(model).collect())
+    assert terms["x"] == pytest.approx(2, abs=1e-6) and terms["r=r3"] == pytest.approx(3, abs=1e-6)
+    error = models.score_features(model, df, "z").agg(F.max(F.abs(F.col("y") - F.col("z")))).first()[0]
+    assert error < 1e-4
