@@ -20,16 +20,38 @@ from delaylake.llm.common import checkpointed
 PARTS = 64
 
 
+def hypergeometric(good: int, bad: int, taken: int, uniform: float) -> int:
+    """How many of ``taken`` documents, drawn from ``good`` and ``bad`` ones, are good: the quantile at ``uniform``.
+
+    Probabilities follow from their ratios, outwards from a point near the mode. They are worked out over 12 standard
+    deviations to each side, beyond which all of them together are too small for a double to show.
+    """
+    total = good + bad
+    least, most = max(0, taken - bad), min(taken, good)
+    mode = (taken + 1) * (good + 1) // (total + 2)
+    reach = 30 + int(12 * (taken * (good / total) * (bad / total) * ((total - taken) / max(1, total - 1))) ** 0.5)
+    counts = np.arange(max(least, mode - reach), min(most, mode + reach) + 1, dtype=np.float64)
+    k = counts[1:]
+    steps = np.log(good - k + 1) + np.log(taken - k + 1) - np.log(k) - np.log(bad - taken + k)
+    logs = np.concatenate([[0.0], np.cumsum(steps)])
+    below = np.cumsum(np.exp(logs - logs.max()))
+    return int(counts[min(len(counts) - 1, np.searchsorted(below, uniform * below[-1], side="right"))])
+
+
 def communication_matrix(blocks: list[int], shards: int, seed: int) -> list[list[int]]:
-    """How many documents each block sends to each shard; shard sizes differ by one at most."""
+    """How many documents each block sends to each shard; shard sizes differ by one at most. Any total will do."""
     total = sum(blocks)
-    room = np.array([total // shards + (s < total % shards) for s in range(shards)])
+    room = [total // shards + (s < total % shards) for s in range(shards)]
     draw = np.random.default_rng(seed)
     rows = []
     for size in blocks:
-        row = draw.multivariate_hypergeometric(room, size, method="marginals") if size else np.zeros_like(room)
-        room = room - row
-        rows.append(row.tolist())
+        row, rest, left = [], sum(room), size
+        for free, uniform in zip(room, draw.random(shards), strict=True):
+            rest -= free
+            row.append(hypergeometric(free, rest, left, uniform) if left and free else 0)
+            left -= row[-1]
+        room = [free - sent for free, sent in zip(room, row, strict=True)]
+        rows.append(row)
     return rows
 
 

@@ -1,10 +1,9 @@
-"""Judging documents by how much likelier their words are in trusted text than in the raw corpus.
+"""Judging documents by how much likelier their characters are in trusted text than in the raw corpus.
 
-The grams of a text are the endings of its words, singly and for neighbouring words in pairs: unlike whole words, they
-are few enough to be met in any trusted text, and they show punctuation, markup and capitals as well as grammar. They
-are hashed into buckets. Their counts over the trusted documents and over the whole corpus give two multinomials; a
-document's score is its log-likelihood ratio for each gram. Simple counts of words, symbols and repetitions go with it
-and rule out very short and very repetitive texts.
+The grams of a text are its words cut into pieces of up to three characters, so every character is in exactly one gram and
+even words that never recur are made of known ones. They are hashed into buckets. Their counts over the trusted documents
+and over the whole corpus give two multinomials; a document's score is its log-likelihood ratio for each gram. Simple
+counts of words, symbols and repetitions go with it and rule out very short and very repetitive texts.
 """
 
 from __future__ import annotations
@@ -12,31 +11,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.llm.common import bound, checkpointed, words_of
+from delaylake.llm.common import WORD, bound, checkpointed, words_of
 
 SYMBOLS = r"[#*$%&|<>]"
-#: Characters of a word's ending.
-ENDING = 2
+#: A gram: up to three characters of a word.
+GRAM = WORD.removesuffix("+") + "{1,3}"
 
 
-def hashed_grams(words: Column, buckets: int) -> Column:
-    """The bucket of every word's ending and of those of every two neighbouring words."""
-    bucket = lambda *x: F.pmod(F.xxhash64(*x), F.lit(buckets)).cast("int")
-    return bound(F.transform(words, lambda w: F.right(w, F.lit(ENDING))), lambda ends: F.concat(
-        F.transform(ends, lambda e: bucket(e)),
-        F.transform(F.slice(ends, 2, F.greatest(F.size(ends) - 1, F.lit(0))), lambda e, at: bucket(ends[at], e))))
+def hashed_grams(text: Column, buckets: int) -> Column:
+    """The bucket of every gram of a text."""
+    return F.transform(F.regexp_extract_all(text, F.lit(GRAM), 0), lambda g: F.pmod(F.xxhash64(g), F.lit(buckets)).cast("int"))
 
 
 def repeated_words(words: Column) -> Column:
     """How many words stand in a window of three words that occurs twice or more in the text."""
     bits = F.length(F.bin(F.size(words)))  # enough for a position; the rest of a long holds the window's hash
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
     windows = F.transform(
         F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
         lambda w, at: F.call_function("shiftleft", F.xxhash64(w, words[at + 1], words[at + 2]), bits).bitwiseOR(at.cast("long")))
-    window = lambda x: F.call_function("shiftrightunsigned", x, bits)
-    again = lambda s: F.filter(s, lambda x, at: F.coalesce(window(F.get(s, at + 1)) == window(x), F.lit(False)) | F.coalesce(
-        window(F.get(s, at - 1)) == window(x), F.lit(False)))
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+    hashed = lambda x: F.call_function("shiftrightunsigned", x, bits)
+    place = lambda x: x.bitwiseAND(mask).cast("int")
+
+    def equal(x: Column, y: Column) -> Column:
+        """Whether two windows are equal; their words are compared where the hashes meet."""
+        same = hashed(x) == hashed(y)
+        for k in range(3):
+            same = same & (F.get(words, place(x) + k) == F.get(words, place(y) + k))
+        return F.coalesce(same, F.lit(False))
+
+    again = lambda s: F.filter(s, lambda x, at: equal(x, F.get(s, at + 1)) | equal(x, F.get(s, at - 1)))
     places = F.sort_array(F.transform(bound(F.sort_array(windows), again), lambda x: x.bitwiseAND(mask)))
     start = F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("n"))
     return F.aggregate(places, start, lambda s, at: F.struct(
@@ -52,9 +56,9 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, buckets: int, prior: float
 
     Trusted counts are smoothed towards the raw shares with the weight of ``prior`` grams, raw counts by one.
     """
-    grams = docs.select("doc_id", words_of(F.col("text")).alias("words")).join(
+    grams = docs.join(
         F.broadcast(trusted.select("doc_id", F.lit(1).alias("trusted"))), "doc_id", "left").select(
-        F.explode(hashed_grams(F.col("words"), buckets)).alias("bucket"), "trusted")
+        F.explode(hashed_grams(F.col("text"), buckets)).alias("bucket"), "trusted")
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
     every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").select(
         "bucket", (F.coalesce("raw", F.lit(0)) + 1).alias("raw"), F.coalesce("target", F.lit(0)).alias("target"))
@@ -65,7 +69,7 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, buckets: int, prior: float
         F.col("target") + prior) / share(x))).alias("weights"))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, threshold: float = -1.6, buckets: int = 1 << 14,
+def judge_quality(docs: DataFrame, labels: DataFrame, threshold: float = -1.0, buckets: int = 1 << 14,
                   most_trusted: int = 20_000, prior: float = 1000.0) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``) and say whether it is ``kept``.
 
@@ -83,15 +87,15 @@ def judge_quality(docs: DataFrame, labels: DataFrame, threshold: float = -1.6, b
     text, words = F.col("text"), words_of(F.col("text"))
     lines = F.filter(F.split(text, "\n", -1), _with_word)
     count = lambda x: x.cast("long")
-    score = lambda w: bound(hashed_grams(w, buckets), lambda g: F.when(F.size(g) > 0, F.aggregate(
+    score = bound(hashed_grams(text, buckets), lambda g: F.when(F.size(g) > 0, F.aggregate(
         g, F.lit(0.0), lambda total, x: total + F.col("weights")[x]) / F.size(g)).otherwise(0.0))
     facts = bound(words, lambda w: F.struct(
         count(F.size(w)).alias("n_words"), count(F.length(F.array_join(w, ""))).alias("word_chars"),
-        repeated_words(w).alias("n_repeat_words"), score(w).alias("score")))
+        repeated_words(w).alias("n_repeat_words")))
     judged = rows.withColumn("weights", weights.scalar()).select(
-        "doc_id", facts.alias("facts"), count(F.regexp_count(text, F.lit(SYMBOLS))).alias("n_symbols"),
+        "doc_id", facts.alias("facts"), score.alias("score"), count(F.regexp_count(text, F.lit(SYMBOLS))).alias("n_symbols"),
         count(bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))).alias("n_dup_lines"))
     failed = (F.col("facts.n_words") < 50) | (100 * F.col("facts.n_repeat_words") > 50 * F.col("facts.n_words"))
     return judged.select("doc_id", "facts.n_words", "facts.word_chars", "n_symbols", "n_dup_lines", "facts.n_repeat_words",
-                         failed.alias("base_failed"), (~failed & (F.col("facts.score") >= threshold)).alias("kept"),
-                         "facts.score")
+                         failed.alias("base_failed"), (~failed & (F.col("score") >= threshold)).alias("kept"),
+                         "score")

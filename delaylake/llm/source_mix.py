@@ -1,14 +1,17 @@
 """Mixing documents of several sources to target token counts by entropy balancing.
 
-Each document gets a rate, the number of copies wanted of it. Among all rates whose tokens meet the target of every
-source, entropy balancing takes those closest to the corpus in relative entropy, counted over tokens so that short and
-long documents are treated alike. They are exponential: the logarithm of a document's rate is the multiplier of its
-source. The multipliers minimize a convex dual, which Newton steps solve. Rates are then rounded into whole copies so
-that the errors of neighbours cancel, and small documents make up what is left.
+Each document gets a rate, the number of copies wanted of it. Among all rates that meet the token target of every source
+and stay within the most copies allowed, entropy balancing takes those closest to one copy each in relative entropy, where
+a document counts by the square root of its size. They are exponentially tilted: the logarithm of a rate is the multiplier
+of its source times the root of the document's size. The multipliers minimize a convex dual. Newton steps solve it, each
+summing the dual's gradient and curvature over all documents. Rates are then rounded into whole copies so that the errors
+of neighbours cancel, and small documents make up what is left.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +19,8 @@ from delaylake.llm.common import WORD, checkpointed
 
 #: Rates are held as whole multiples of this part of a copy, so that sums don't depend on their order.
 UNIT = 1 << 20
-NEWTON_STEPS = 24
+#: A source is balanced when its tokens are within this share of their target.
+TOLERANCE = 1e-6
 #: Parts of a source that are worked on side by side, since one source may hold much of a corpus.
 PARTS = 256
 
@@ -46,17 +50,38 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> Dat
         shared * F.col("weight")).alias("target"))
 
 
-def log_rates(targets: DataFrame) -> DataFrame:
-    """``targets`` with ``log_rate``, the multiplier of each source that minimizes the dual
-    ``tokens * exp(log_rate) - target * log_rate``.
+def tilted_rate(size: Column, tilt: Column, most: int) -> Column:
+    """Copies wanted of a document of ``size`` tokens in a source with the multiplier ``tilt``."""
+    return F.exp(F.least(F.lit(math.log(most)), tilt * F.sqrt(size)))
+
+
+def balanced_tilts(rows: DataFrame, targets: DataFrame, most: int) -> DataFrame:
+    """``targets`` (``source_key``, ``tokens``, ``target``) with the ``tilt`` of each source that meets its target.
 
-    The tokens of a source are all that a Newton step needs of its documents. Steps are held within one, which keeps
-    them from overshooting; a source without tokens gets zero.
+    ``rows`` hold a ``source_key`` and ``size`` for each document. The tokens taken grow with the tilt, so every step also
+    narrows the range that holds the solution, and a Newton step that leaves it is replaced by its middle. Targets that need
+    the most copies of every document get that at once. A source without tokens keeps a tilt of zero.
     """
-    step = lambda x, _: x + F.greatest(F.lit(-1.0), F.least(
-        F.lit(1.0), F.col("target") / (F.col("tokens") * F.exp(x)) - 1))
-    solved = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step)
-    return targets.withColumn("log_rate", F.when((F.col("tokens") > 0) & (F.col("target") > 0), solved).otherwise(0.0))
+    sizes = checkpointed(rows.where("size > 0").groupBy("source_key", "size").agg(F.count(F.lit(1)).alias("n")))
+    tilt, target, limit = F.col("tilt"), F.col("target"), math.log(most)  # a tilt of log(most) takes the most of any size
+    full = target >= most * F.col("tokens") * (1 - TOLERANCE)
+    state = targets.withColumns({"low": F.lit(-limit * 100), "high": F.lit(limit), "tilt": F.when(full, limit).otherwise(0.0),
+                                 "open": (F.col("tokens") > 0) & ~full})
+    while not (state := checkpointed(state)).where("open").isEmpty():
+        rate = tilted_rate(F.col("size"), tilt, most)
+        tokens = F.col("n") * F.col("size") * rate
+        total = lambda x: F.sum(F.round(x * 1024).cast("decimal(38,0)")).cast("double") / 1024  # whole numbers add up alike in any order
+        sums = sizes.join(state.where("open").select("source_key", "tilt"), "source_key").groupBy("source_key").agg(
+            total(tokens).alias("taken"), total(F.when(rate < most, tokens * F.sqrt("size")).otherwise(0.0)).alias("slope"))
+        over = F.col("taken") - target
+        low, high = F.when(over < 0, tilt).otherwise(F.col("low")), F.when(over > 0, tilt).otherwise(F.col("high"))
+        newton = tilt - F.try_divide(over, "slope")
+        moved = state.where("open").join(sums, "source_key").withColumns({"low": low, "high": high, "newton": newton}).withColumn(
+            "open", (F.abs(over) > TOLERANCE * target) & (F.col("high") - F.col("low") > 1e-15))
+        inside = (F.col("newton") > F.col("low")) & (F.col("newton") < F.col("high"))
+        step = F.when(~F.col("open"), tilt).when(inside, F.col("newton")).otherwise((F.col("low") + F.col("high")) / 2)
+        state = state.where("not open").union(moved.withColumn("tilt", step).select(state.columns))
+    return state.drop("low", "high", "open")
 
 
 def _running(df: DataFrame, value: Column, parts: list[str], order: list[str | Column], name: str) -> DataFrame:
@@ -90,12 +115,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
     rows = checkpointed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", size.alias("size")).withColumn(
         "source_key", F.struct(F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name"))))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("tokens"))
-    rates = log_rates(source_targets(sizes, weights, most)).select(
-        F.struct(F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name")).alias("source_key"),
-        F.col("tokens").alias("source_size"), "target",
-        F.least(F.lit(most * UNIT), F.round(F.exp("log_rate") * UNIT).cast("long")).alias("rate"))
+    targets = source_targets(sizes, weights, most).select(
+        F.struct(F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name")).alias("source_key"), "tokens", "target")
+    tilts = balanced_tilts(rows, targets, most).withColumnRenamed("tokens", "source_size")
     rows = rows.withColumn("random", F.xxhash64(F.lit(seed), "doc_id", "size"))
-    rows = _with_source_facts(rows.withColumn("part", F.pmod("random", F.lit(PARTS)).cast("int")), rates)
+    rows = _with_source_facts(rows.withColumn("part", F.pmod("random", F.lit(PARTS)).cast("int")), tilts).withColumn(
+        "rate", F.round(tilted_rate(F.col("size"), F.col("tilt"), most) * UNIT).cast("long"))
     # Documents of like size follow each other, largest first: what one is rounded up, the next is rounded down.
     rows = rows.withColumn("class", -F.floor(4 * F.log2(F.col("size") + 1)).cast("int"))
     order = [F.desc("size"), "random", "doc_id"]

@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions, over small rows made up here: odd, repeated, empty and hostile ones."""
 
+import math
 import os
 import random
 import re
@@ -8,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -231,6 +233,72 @@ def test_mix_meets_targets(spark, none):
     assert source_mix.mix_sources(none).count() == 0
 
 
+def test_tilts_equal_bisection(spark):
+    rng = np.random.default_rng(3)
+    sizes = {name: rng.lognormal(4, 1.3, 300).astype(int) for name in "abcd"}
+    share = {"a": 0.3, "b": 1.0, "c": 2.4, "d": 3.0}
+    key = F.struct(F.lit(False).alias("none"), F.col("name"))
+    rows = spark.createDataFrame([(s, int(x)) for s, found in sizes.items() for x in found], "name string, size long")
+    targets = spark.createDataFrame([(s, int(x.sum()), float(share[s] * x.sum())) for s, x in sizes.items()], "name string, tokens long, target double")
+    found = source_mix.balanced_tilts(rows.select(key.alias("source_key"), "size"), targets.select(key.alias("source_key"), "tokens", "target"), 3)
+    found = {r["source_key"]["name"]: r["tilt"] for r in found.collect()}
+    for s, x in sizes.items():
+        taken = lambda tilt: (x * np.minimum(3, np.exp(np.minimum(tilt * np.sqrt(x), 2)))).sum()
+        low, high = -9.0, np.log(3)
+        for _ in range(80):
+            low, high = (low, (low + high) / 2) if taken((low + high) / 2) > share[s] * x.sum() else ((low + high) / 2, high)
+        assert taken(found[s]) == pytest.approx(share[s] * x.sum(), rel=1e-5)
+        assert s == "d" or found[s] == pytest.approx(low, abs=1e-5)
+    rates = np.exp(found["a"] * np.sqrt(sizes["a"]))
+    assert rates.max() > 2 * rates.min()  # each document of a source has a rate of its own
+
+
+def test_communication_counts_are_hypergeometric():
+    for good, bad, taken in [(5, 7, 4), (3, 0, 2), (40, 25, 30), (1, 90, 60)]:
+        total = math.comb(good + bad, taken)
+        upto = np.cumsum([math.comb(good, k) * math.comb(bad, taken - k) / total for k in range(taken + 1)])
+        for uniform in np.linspace(0.0005, 0.9995, 400):
+            if np.abs(upto - uniform).min() > 1e-9:
+                assert exact_shuffle.hypergeometric(good, bad, taken, uniform) == np.searchsorted(upto, uniform)
+    blocks = [10**9 + k for k in range(100)]
+    matrix = np.array(exact_shuffle.communication_matrix(blocks, 24, 1))
+    assert matrix.min() > 0 and matrix.sum(axis=1).tolist() == blocks and np.ptp(matrix.sum(axis=0)) <= 1
+    spread = (matrix[:, 0] - 10**9 / 24).std() / (10**9 * 23 / 24**2) ** 0.5
+    assert 0.75 < spread < 1.3
+
+
+def test_quality_ratio_equals_plain_python(spark, docs, texts):
+    good, buckets, prior = set(range(0, 60, 2)), 1 << 10, 50.0
+    labels = spark.createDataFrame([(k, 1) for k in good] + [(1, 0), (None, 1)], "doc_id long, quality int")
+    grams = [[xxhash.xxh64_intdigest(g, 42) % buckets for g in re.findall(r"[^\x20\x09-\x0D]{1,3}", t or "")] for t in texts]
+    raw, target = np.ones(buckets), np.zeros(buckets)
+    for k, found in enumerate(grams):
+        np.add.at(raw, found, 1)
+        np.add.at(target, found, k in good)
+    share = raw / raw.sum()
+    weights = np.log((target + prior * share) / (target.sum() + prior) / share)
+    for r in quality_ratio.judge_quality(docs, labels, -0.5, buckets, prior=prior).collect():
+        found = grams[r["doc_id"]]
+        score = weights[found].mean() if found else 0.0
+        assert r["score"] == pytest.approx(score, abs=1e-9) and r["kept"] == (not r["base_failed"] and score >= -0.5)
+
+
+def test_quality_ratio_reads_every_character(spark, medium):
+    docs, labels = (spark.read.parquet(f"{medium}/{t}.parquet") for t in ("documents", "labels"))
+    good = labels.where("quality = 1").select("doc_id")
+    # Made up for the test: every second character, or all but a word's last two, becomes a q.
+    broken = {1: r"([^\x20\x09-\x0D])([^\x20\x09-\x0D])", 2: r"[^\x20\x09-\x0D](?=[^\x20\x09-\x0D]{2})"}
+    held_out = docs.join(good, "doc_id").where("doc_id % 2 = 1")
+    spoiled = [held_out.select((-10_000 * k - F.col("doc_id")).alias("doc_id"), F.regexp_replace("text", p, "q$2" if k == 1 else "q").alias("text"))
+               for k, p in broken.items()]
+    found = quality_ratio.judge_quality(docs.select("doc_id", "text").union(spoiled[0]).union(spoiled[1]), labels.where("doc_id % 2 = 0"))
+    kept = {k: [r["kept"] for r in rows] for k, rows in (
+        ("good", found.join(held_out, "doc_id").where("not base_failed").select("kept").collect()),
+        ("spoiled", found.where("doc_id < 0").select("kept").collect()))}
+    assert sum(kept["good"]) >= 0.95 * len(kept["good"]) > 100
+    assert sum(kept["spoiled"]) <= 0.01 * len(kept["spoiled"])
+
+
 def test_quality_counts_equal_brute_force(spark, docs, texts, none):
     labels = spark.createDataFrame([(k, 1) for k in range(40)], "doc_id long, quality int")
     for r in quality_ratio.judge_quality(docs, labels).collect():
