@@ -163,20 +163,19 @@ def train_tagger(fragments: list[bytes], labels: list[str], units: int = 8, leng
 def fit_languages(labelled: DataFrame, documents: int = 400, characters: int = 400) -> ByteTagger:
     """Fit a network to ``labelled`` documents (``doc_id``, ``text``, ``lang``).
 
-    Of each language, ``documents`` are chosen by a hash of their id, and of each a fragment of ``characters`` from a
-    hashed place; that bounds what the driver holds. Rows without a text or language are left out.
+    Of each language, ``documents`` rows are chosen by a hash of their id, and of each a fragment of ``characters`` from a
+    hashed place; that bounds what the driver holds. Ids may be missing or repeated. Rows without a text or language are
+    left out.
     """
-    named = labelled.where("lang is not null and text is not null and length(trim(text)) > 0")
+    start = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.greatest(F.length("text") - characters + 1, F.lit(1))).cast("int") + 1
+    chosen = labelled.where("lang is not null and text is not null and length(trim(text)) > 0").select(
+        "doc_id", "lang", F.substring("text", start, F.lit(characters)).alias("text"), (F.spark_partition_id() % 32).alias("part"))
     # First within groups of input partitions, as one language may have most documents; the first of all are among those.
-    chosen = named.select("doc_id", "lang", (F.spark_partition_id() % 32).alias("part"))
     for group in (["lang", "part"], ["lang"]):
-        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id", "text")
         chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents).drop("place")
-    chosen = chosen.select("doc_id", "lang").distinct()
-    start = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.greatest(F.length("text") - characters + 1, F.lit(1))).cast("int") + 1
-    rows = named.join(F.broadcast(chosen), ["doc_id", "lang"]).select(
-        "doc_id", "lang", F.substring("text", start, F.lit(characters)).alias("text")).collect()
-    rows = sorted(rows, key=lambda r: (r["lang"], r["doc_id"], r["text"]))
+    rows = chosen.select("doc_id", "lang", "text").collect()
+    rows = sorted(rows, key=lambda r: (r["lang"], r["doc_id"] is None, r["doc_id"] or 0, r["text"]))
     return train_tagger([r["text"].encode() for r in rows], [r["lang"] for r in rows])
 
 

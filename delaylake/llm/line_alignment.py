@@ -3,8 +3,9 @@
 A line is often too common to say anything. So each line is hashed together with its neighbours, up to a minimum number
 of words; such a rare hash names a passage. A line of some length that few documents hold is a passage by itself, which
 finds overlaps with an edit every few lines. The first document that holds a hash is the partner of every later one. Each
-pair is aligned by patience diff, over the passages they share and over all their lines, and what is aligned leaves the
-later document. Hence a passage keeps its first copy, and a group of any number of copies makes one pair for each copy.
+pair is aligned by patience diff over all its lines, and what is aligned leaves the later document. The shared
+passages themselves leave it even where they moved and so cross the alignment. Hence a passage keeps its first copy, and
+a group of any number of copies makes one pair for each copy.
 """
 
 from __future__ import annotations
@@ -22,9 +23,8 @@ from pyspark.sql import functions as F
 from delaylake.llm.common import checkpointed, map_batches, utf8
 
 HASHED = "doc_id long, passages array<struct<key long, first int, last int, short boolean>>, hashes array<long>, numbers array<int>"
-#: A single line of this many words is a passage too, if at most so many documents hold it.
+#: A single line of this many words is a passage too, if few documents hold it.
 LINE_WORDS = 8
-MOST_HOLDERS = 20
 
 
 def hashed_lines(text: bytes | None) -> list[tuple[int, int, bytes]]:
@@ -71,20 +71,10 @@ def patience_matches(places: list[int]) -> list[int]:
     return found[::-1]
 
 
-def aligned_lines(shared: list[dict[str, int]]) -> list[dict[str, int]]:
-    """Line ranges of the later document in passages aligned with the earlier one, joined where they touch.
-
-    ``shared`` are the passages of both in the later one's order, each with its ``place`` in the earlier one. Repeats of
-    an aligned passage go with it. Passages that stand in another order cross the alignment; what remains is aligned
-    again until nothing is shared.
-    """
-    rest, found = shared, []
-    while rest:
-        aligned = {rest[k]["place"] for k in patience_matches([x["place"] for x in rest])}
-        found += [x for x in rest if x["place"] in aligned]
-        rest = [x for x in rest if x["place"] not in aligned]
+def joined_ranges(shared: list[dict[str, int]]) -> list[dict[str, int]]:
+    """Line ranges of the passages in ``shared``, joined where they touch."""
     ranges: list[dict[str, int]] = []
-    for x in sorted(found, key=lambda x: (x["first"], x["last"])):
+    for x in sorted(shared, key=lambda x: (x["first"], x["last"])):
         if ranges and x["first"] <= ranges[-1]["last"] + 1:
             ranges[-1]["last"] = max(ranges[-1]["last"], x["last"])
         else:
@@ -161,11 +151,11 @@ def shared_lines(pairs: DataFrame, held: DataFrame) -> DataFrame:
         F.collect_list(F.struct("lines", "places")).alias("shared"))
 
 
-def shared_passages(docs: DataFrame, min_words: int) -> DataFrame:
+def shared_passages(docs: DataFrame, min_words: int, most_holders: int) -> DataFrame:
     """``doc_id``, its ``partners`` (earlier documents) and the line ``ranges`` it shares with them.
 
-    Passages that the earlier document was first to hold make a pair and leave in any order; other lines leave where
-    the pair has them in the same order.
+    Passages that the earlier document was first to hold make a pair. They leave in any order;
+    other lines leave where the pair has them in the same order.
     """
     range_type = pa.struct([("first", pa.int32()), ("last", pa.int32())])
 
@@ -187,34 +177,36 @@ def shared_passages(docs: DataFrame, min_words: int) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     held = checkpointed(map_batches(rows, hashed, HASHED))
     found = held.select("doc_id", F.inline("passages"))
-    earliest = found.groupBy("key", "short", "doc_id").agg(F.min("first").alias("first")).groupBy("key", "short").agg(
-        F.min(F.struct("doc_id", "first")).alias("earliest"), F.count("*").alias("holders")).where(
-        (F.col("holders") > 1) & (~F.col("short") | (F.col("holders") <= MOST_HOLDERS))).select(
-        "key", F.col("earliest.doc_id").alias("partner"), F.col("earliest.first").alias("place"))
+    earliest = found.select("key", "short", "doc_id").distinct().groupBy("key", "short").agg(
+        F.min("doc_id").alias("partner"), F.count("*").alias("holders")).where(
+        (F.col("holders") > 1) & (~F.col("short") | (F.col("holders") <= most_holders))).select("key", "partner")
     pairs = checkpointed(found.join(earliest, "key").where("doc_id > partner").groupBy("doc_id", "partner").agg(
-        F.sort_array(F.collect_list(F.struct("first", "last", "place"))).alias("shared")))
+        F.collect_list(F.struct("first", "last")).alias("shared")))
     result = "doc_id long, partner long, ranges array<struct<first int, last int>>"
-    ranges = map_batches(pairs, aligned(aligned_lines), result).union(
+    ranges = map_batches(pairs, aligned(joined_ranges), result).union(
         map_batches(shared_lines(pairs.select("doc_id", "partner"), held), aligned(common_ranges), result))
     return ranges.groupBy("doc_id").agg(F.sort_array(F.collect_set("partner")).alias("partners"),
                                         F.array_distinct(F.flatten(F.collect_list("ranges"))).alias("ranges"))
 
 
-def remove_shared_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
+def remove_shared_passages(docs: DataFrame, min_words: int = 25, most_holders: int = 20) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, any other columns) without the passages that stand in an earlier document.
 
     Documents are ordered by ``doc_id``, which names a text; rows that repeat one are treated alike. A passage is a run
-    of whole lines with at least ``min_words`` words, or a line of ``LINE_WORDS`` words that at most ``MOST_HOLDERS``
-    documents hold. With the passages go all other lines that the two documents have in the same order. Every row comes back with its columns, ``removed_lines`` and the
+    of whole lines with at least ``min_words`` words, however many documents hold it. A single shorter line of
+    ``LINE_WORDS`` words or more counts as rare, and so makes a pair, if at most ``most_holders`` documents hold it; more common
+    ones pair documents only as part of a longer passage. With the passages go all other lines that the two documents
+    have in the same order. Every row comes back with its columns, ``removed_lines`` and the
     ``partners`` it shared passages with (an input column of such a name is replaced). A text that is all copy becomes
     empty. NULL and empty texts, and rows without an id, come back unchanged.
     """
-    shared = shared_passages(docs, min_words).select(F.col("doc_id").alias("_shared_id"), "partners", "ranges")
+    shared = shared_passages(docs, min_words, most_holders).select(F.col("doc_id").alias("_shared_id"), "partners", "ranges")
     kept = [c for c in docs.columns if c not in ("partners", "ranges", "removed_lines")]
-    joined = docs.select(*kept).join(shared, F.col("doc_id") == F.col("_shared_id"), "left")
+    docs = docs.select(*kept)
+    joined = docs.join(shared, docs["doc_id"] == shared["_shared_id"], "left")
     lines = F.split("text", "\n", -1)
     left = F.filter(lines, lambda _, at: ~F.exists("ranges", lambda r: (at >= r["first"]) & (at <= r["last"])))
     text = F.when(F.col("ranges").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     removed = F.when(F.col("ranges").isNull(), 0).otherwise(F.size(lines) - F.size(left))
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in kept],
+    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in kept],
                          removed.alias("removed_lines"), F.coalesce("partners", F.array().cast("array<long>")).alias("partners"))

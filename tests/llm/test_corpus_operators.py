@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -138,10 +139,18 @@ def test_shared_passages_leave_the_later_document(docs, texts, none):
     assert line_alignment.remove_shared_passages(none).count() == 0
 
 
-def test_crossed_and_repeated_passages_are_aligned_too():
-    places = [10, 11, 12, None, 0, 1, 2, None, 11, 11]
-    shared = [{"first": k, "last": k, "place": p} for k, p in enumerate(places) if p is not None]
-    assert line_alignment.aligned_lines(shared) == [{"first": a, "last": b} for a, b in ((0, 2), (4, 6), (8, 9))]
+def test_crossed_and_repeated_passages_leave_too():
+    shared = [{"first": k, "last": k} for k in (8, 9, 0, 1, 2, 4, 5, 6)]
+    assert line_alignment.joined_ranges(shared) == [{"first": a, "last": b} for a, b in ((0, 2), (4, 6), (8, 9))]
+
+
+def test_reordered_copy_is_empty_in_short_time(spark):
+    lines = [" ".join(f"r{k}x{j}" for j in range(25)) for k in range(8000)]
+    rows = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(lines[::-1]))], "doc_id long, text string")
+    assert [r["text"] for r in line_alignment.remove_shared_passages(rows).collect() if r["doc_id"] == 2] == [""]
+    began = time.process_time()
+    line_alignment.joined_ranges([{"first": k, "last": k} for k in range(8000)])
+    assert time.process_time() - began < 1
 
 
 def test_every_shared_run_of_lines_leaves_whatever_their_lengths(spark):
