@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylake.operators import formula_model
+from delaylake.operators import delay_forecast, formula_model
 from delaylake.operators.models import fill_missing
 from delaylake.plans.feed_jobs import build_route_hour_features
 from delaylake.plans.workspace import run_folder
@@ -94,6 +94,20 @@ def backtest_route_hour_model(spark: SparkSession, data_dir: str, first_date: st
         F.count(F.lit(1)).alias("scored_rows"), F.avg(F.abs(over)).alias("mae"), F.avg(over).alias("bias"))
 
 
+def forecast_route_delays(spark: SparkSession, data_dir: str, first_date: str = "2026-02-01") -> DataFrame:
+    """Each route's mean delay forecast per hour from ``first_date`` on, from earlier warehouse history.
+
+    The saved model makes the forecasts. Its error is shown beside that of each route's plain mean.
+    """
+    path = f"{run_folder(spark, 'forecast-route-delays')}/models/route_delay_forecast"
+    rows = _history(spark, data_dir)
+    history, later = rows.where(F.col("event_date") < first_date), rows.where(F.col("event_date") >= first_date)
+    delay_forecast.save_forecast(delay_forecast.fit_forecast(history), path)
+    forecasts = delay_forecast.forecast_delays(delay_forecast.load_forecast(spark, path), later)
+    delay_forecast.forecast_errors(forecasts, history, later).show()
+    return forecasts
+
+
 # --- The same results in DuckDB SQL over the raw tables -------------------------------------
 
 FILL_MISSING_FEATURES_SQL = """
