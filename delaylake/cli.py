@@ -68,6 +68,8 @@ def _add_lake_tasks(sub) -> None:
         source.add_argument("--landing", help="folder where the topic's records land as Parquet files")
         source.add_argument("--broker", help="Kafka bootstrap servers")
         task.add_argument("--topic", help="topic to subscribe to, with --broker")
+        if name == "ingest":
+            task.add_argument("--compact-minutes", type=float, help="merge bronze's small files this often; for a new lake or one begun so")
     feeds = sub.add_parser("refresh-feeds", help="take in new feed files, bring the route-hour features up to date")
     feeds.add_argument("--lake", required=True, help="folder of the lake")
     feeds.add_argument("--landing", required=True, help="folder with one folder of .pb files for each feed")
@@ -91,7 +93,9 @@ def _run_lake_task(spark, args: argparse.Namespace) -> None:
     else:
         source = {"format": "files", "path": args.landing} if args.landing else {
             "kafka.bootstrap.servers": args.broker, "subscribe": args.topic}
-        if args.command == "ingest":
+        if args.command == "ingest" and args.compact_minutes:
+            standing_lake.ingest_compacted(spark, source, args.lake, args.compact_minutes)
+        elif args.command == "ingest":
             standing_lake.ingest(spark, source, args.lake).awaitTermination()
         else:
             result = standing_lake.refresh(spark, source, args.lake)

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from delaylake.operators.events import bronze_events
 from delaylake.plans.station import LakePaths, refresh_lake
 from delaylake.sinks.layers import overwrite_layer, path_exists
 from delaylake.sources.event_stream import read_event_stream
-from delaylake.sources.layers import read_layer
+from delaylake.sources.layers import batch_folders, read_layer
+from delaylake.streaming.compacted_layer import CompactedLayer
 from delaylake.streaming.station_ingest import ingest_bronze
 
 GOLD_SCHEMA = "station string, avg_delay double, num_events bigint"
@@ -35,10 +37,23 @@ def ingest(
 ) -> StreamingQuery:
     """Append the topic's new messages to the lake's bronze; runs on until stopped unless ``trigger`` says otherwise.
 
-    ``source`` are options of ``read_event_stream``: a broker's, or a landing folder's.
+    ``source`` are options of ``read_event_stream``: a broker's, or a landing folder's. A lake that ``ingest_compacted``
+    began stays one that can be compacted.
     """
-    checkpoint = checkpoint or f"{lake}/_checkpoints/bronze"
-    return ingest_bronze(read_event_stream(spark, source), LakePaths.under(lake).bronze, checkpoint, trigger)
+    checkpoint, bronze = checkpoint or f"{lake}/_checkpoints/bronze", LakePaths.under(lake).bronze
+    if batch_folders(spark, bronze):
+        return CompactedLayer(spark, bronze).append(bronze_events(read_event_stream(spark, source)), checkpoint, trigger)
+    return ingest_bronze(read_event_stream(spark, source), bronze, checkpoint, trigger)
+
+
+def ingest_compacted(spark: SparkSession, source: dict, lake: str, minutes: float, trigger: dict | None = None) -> None:
+    """Ingest like ``ingest`` until the stream ends, and merge bronze's small files every so many minutes and at the end."""
+    layer = CompactedLayer(spark, LakePaths.under(lake).bronze)
+    query = layer.append(bronze_events(read_event_stream(spark, source)), f"{lake}/_checkpoints/bronze", trigger)
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(max(1, int(minutes * 60)))
+        layer.compact()
 
 
 def refresh(spark: SparkSession, source: dict, lake: str, checkpoint: str | None = None) -> StandingRefresh:

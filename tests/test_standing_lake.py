@@ -10,7 +10,7 @@ from delaylake.operators import models
 from delaylake.operators.metrics import main_spellings
 from delaylake.plans import feature_jobs, station_jobs, stream_jobs
 from delaylake.plans.retrain import STATION_SOURCE_TABLE, retrain_from_warehouse
-from delaylake.plans.standing_lake import refresh
+from delaylake.plans.standing_lake import ingest_compacted, refresh
 from delaylake.plans.warehouse_jobs import warehouse_options
 from delaylake.sinks.files import write_csv
 from delaylake.sinks.run_log import MODEL_RUNS_TABLE
@@ -47,6 +47,15 @@ def test_two_refreshes_of_one_lake(spark, tmp_path):
     assert sorted(spark_rows(again.changes)) == [("A", 4.0, 3, 4.0, 3), ("B", 1.0, 1, 1.0, 1)]
 
 
+def test_refresh_of_a_lake_with_compacted_bronze(spark, tmp_path):
+    lake, landing = str(tmp_path / "lake"), str(tmp_path / "landing")
+    for k in range(3):
+        source = land(spark, landing, [("A", k, 1.0), ("A", k, 2.0)])
+    ingest_compacted(spark, source | {"maxFilesPerTrigger": "1"}, lake, 60, {"availableNow": True})
+    land(spark, landing, [("B", 1, 1.0)])
+    assert sorted(spark_rows(refresh(spark, source, lake).changes)) == [("A", None, None, 1.0, 6), ("B", None, None, 1.0, 1)]
+
+
 def test_lake_tasks_from_the_command_line(spark, tmp_path, capfd):
     lake, landing = str(tmp_path / "lake"), str(tmp_path / "landing")
     land(spark, landing, [("A", 2, 1.0), ("B", 4, 2.0)])
