@@ -16,10 +16,14 @@ RAW = frozenset(
     "script style textarea title noscript template iframe svg annotation annotation-xml select object audio video canvas".split())
 #: Those that a slash at the end of the tag closes, as in XML; elsewhere it means nothing.
 CLOSED_BY_SLASH = frozenset("svg annotation annotation-xml".split())
+#: Without a closing tag these hold the rest of the page; of the others only the opening tag is passed over then.
+TEXT_ONLY = frozenset("script style textarea title template iframe".split())
 BLOCK = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead "
     "tr ul".split())
+#: Where a drawing ends: at its closing tag or before a block-level tag, but for markup embedded in the drawing.
+DRAWING_END = re.compile(rf"<foreignobject\b.*?</foreignobject\s*>|</svg\s*>|(?=</?(?:{'|'.join(sorted(BLOCK))})[\s/>])", re.I | re.S)
 #: An element that its own kind ends where no closing tag did.
 SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
@@ -41,6 +45,16 @@ def _names(attributes: str) -> str:
     return " ".join(x.lower() for x in NAME.findall(found))
 
 
+def _end_of_content(page: str, at: int, tag: str) -> int:
+    """Where the page goes on after an element whose content is passed over."""
+    if tag == "svg":
+        ends = (m for m in DRAWING_END.finditer(page, at) if m[0][:2].lower() != "<f")
+    else:
+        ends = re.compile(rf"</{re.escape(tag)}\s*>", re.I).finditer(page, at)
+    found = next(ends, None)
+    return found.end() if found else len(page) if tag in TEXT_ONLY else at
+
+
 def blocks(page: str) -> list[Block]:
     """The leaf blocks of a page in page order; blocks without text are left out.
 
@@ -83,8 +97,7 @@ def blocks(page: str) -> list[Block]:
         if tag in RAW:
             if tag in CLOSED_BY_SLASH and match[3].endswith("/"):
                 continue
-            closing = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = closing.end() if closing else len(page)
+            at = _end_of_content(page, at, tag)
             continue
         if tag == "br":
             text.append(" ")

@@ -33,6 +33,7 @@ class Encoder:
     def __init__(self, definition: str):
         self.tokenizer = tokens.load(definition)
         merge = tokens.merged(self.tokenizer)
+        self.splits = tokens.splits_alike(self.tokenizer, tokens.SPLIT_BYTES.findall(tokens.PROBE))
         self.ids = tokens.Remembered(lambda token: self._packed(merge(token)))
 
     @staticmethod
@@ -42,7 +43,7 @@ class Encoder:
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if tokens.UNCERTAIN.search(text):
+        if not self.splits or tokens.UNCERTAIN.search(text):
             return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         return b"".join(map(self.ids.__getitem__, tokens.SPLIT_BYTES.findall(text)))
 

@@ -36,12 +36,13 @@ class Counter:
     def __init__(self, definition: str, whole: frozenset[str]):
         self.tokenizer = tokens.load(definition)
         merge = tokens.merged(self.tokenizer)
+        self.splits = tokens.splits_alike(self.tokenizer, tokens.SPLIT_WORDS.findall(tokens.PROBE.lower()))
         self.count = tokens.Remembered(lambda token: len(merge(token)), dict.fromkeys(whole, 1))
 
     def __call__(self, text: str | None) -> int:
         if not text:
             return 0
-        if tokens.UNCERTAIN.search(text):
+        if not self.splits or tokens.UNCERTAIN.search(text):
             return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
         return sum(map(self.count.__getitem__, tokens.SPLIT_WORDS.findall(text.lower())))
 
@@ -49,8 +50,8 @@ class Counter:
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` of every row of ``docs`` (``doc_id``, ``text``).
 
-    ``tokenizer_file`` is a tokenizers JSON file with lower-casing and word-end marks, read by the driver and sent to the
-    workers. NULL and empty texts have no bytes and no tokens. Special tokens are not added; their strings inside a text
+    ``tokenizer_file`` is a tokenizers JSON file, read by the driver and sent to the workers. The shortcut serves those that
+    lower-case and mark the ends of words; with others the library encodes every text. NULL and empty texts have no bytes and no tokens. Special tokens are not added; their strings inside a text
     count as the library's default has it. Repeated rows each come back; other columns are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as file:

@@ -2,7 +2,8 @@
 
 Tokenizers split a text into pre-tokens and merge each alone. Words recur, so every worker remembers the pre-tokens it
 has met and asks the tokenizers library only for new ones. Texts for which the split is not certain to be the
-library's (characters beyond Latin-1, control characters, or a possible special token) are encoded by the library whole.
+library's (characters beyond Latin-1, control characters, or a possible special token) are encoded by the library whole,
+and so are all texts if the tokenizer turns out to split otherwise.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ SPLIT_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^\
 UNCERTAIN = re.compile(r"[^\t-\r -~¡-¬®-ÿ]|<\|")
 #: Pre-tokens a worker remembers before it starts afresh.
 REMEMBERED = 400_000
+#: Longer ones are rare and are merged each time they occur.
+LONGEST_REMEMBERED = 64
+#: Covers what tokenizers split differently: case, contractions, digits, accents, signs and runs of white space.
+PROBE = "It's WE'LL they've 'd x'y 1234 12ab ½² two   spaces\n\n\tTab £$%&-_=+ «Ça» naïve ÿ ÀÉ !?! a_b http://x.y/z?q=1 \r\n end  "
 
 #: How byte-level vocabularies write bytes: printable ones as themselves, others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -35,6 +40,12 @@ def merged(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
     return lambda token: [t.id for t in model.tokenize(token.encode().decode("latin-1").translate(BYTE_NAMES))]
 
 
+def splits_alike(tokenizer: Tokenizer, pieces: list[str]) -> bool:
+    """Whether these pieces of ``PROBE``, merged one by one, give the ids that the library gives for the whole."""
+    merge = merged(tokenizer)
+    return [i for piece in pieces for i in merge(piece)] == tokenizer.encode(PROBE, add_special_tokens=False).ids
+
+
 class Remembered(dict):
     """Values by pre-token, computed when first asked for."""
 
@@ -43,6 +54,8 @@ class Remembered(dict):
         self.compute, self.known = compute, known or {}
 
     def __missing__(self, token: str) -> object:
+        if len(token) > LONGEST_REMEMBERED:
+            return self.compute(token)
         if len(self) >= REMEMBERED + len(self.known):
             self.clear()
             self.update(self.known)

@@ -16,8 +16,9 @@ ARTICLES = ("<article>", '<article class="post">', '<div class="article-body">',
 ADS = ("ad", "ads", "advert", "advertisement", "banner", "sponsored", "promo")
 NOTICES = ("cookie-notice", "notice", "consent", "alert", "popup", "newsletter", "gdpr", "paywall", "subscribe", "disclaimer", "modal")
 SIDES = ("sidebar", "widget", "related", "share", "social", "trending", "recommended", "popular", "tags", "breadcrumb", "author-box",
-         "more")
-COMMENTS = ("comments", "comment-list", "replies", "discussion", "responses", "comment")
+         "more", "bio", "author-bio", "about-author", "byline")
+COMMENTS = ("comments", "comment-list", "replies", "discussion", "responses", "comment", "disqus_thread", "respond",
+            "reader-comments", "feedback", "thread")
 
 
 class Writer:

@@ -8,12 +8,14 @@ Jaccard similarity of their weights, so the share of equal samples estimates tha
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,14 +116,14 @@ def with_next(docs: DataFrame, block_rows: int = 2000, most_blocks: int = 1 << 1
     """``doc_id`` and ``text`` of all documents in blocks of neighbouring ids, so that each has the next one at hand.
 
     The next document has the next smaller id; after the smallest comes the largest. The first document of each block is
-    also sent to the block before it, there with ``guest`` true. Blocks hold about ``block_rows`` documents, more where
-    there would be over ``most_blocks``. Returns the rows and the window that puts them in order.
+    also sent to the block before it, there with ``guest`` true. Blocks are cut at quantiles of the ids, however these are
+    spread, and hold about ``block_rows`` documents, more where there would be over ``most_blocks``; missing ids come last. Returns the rows and the window that puts them in order.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    low, high, n = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    span = high - low + 1 if low is not None else 1
-    width = max(1, span * block_rows // max(n, 1), -(-span // most_blocks))
-    rows = rows.withColumn("block", F.floor((F.coalesce("doc_id", F.lit(low or 0)) - (low or 0)) / width).cast("long"))
+    blocks = min(rows.count() // block_rows + 1, most_blocks)
+    cuts = rows.approxQuantile("doc_id", [k / blocks for k in range(1, blocks)], 0.1 / blocks) if blocks > 1 else []
+    cut = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="place", outputCol="block")
+    rows = cut.transform(rows.withColumn("place", F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)))).drop("place")
     order = Window.orderBy("block")
     firsts = rows.groupBy("block").agg(F.max("doc_id").alias("first")).select(
         "block", "first", F.coalesce(F.lead("block").over(order), F.min("block").over(Window.partitionBy())).alias("above"))
