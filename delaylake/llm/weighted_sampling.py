@@ -122,7 +122,8 @@ def with_next(docs: DataFrame, block_rows: int = 2000, most_blocks: int = 1 << 1
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     blocks = min(rows.count() // block_rows + 1, most_blocks)
     cuts = rows.approxQuantile("doc_id", [k / blocks for k in range(1, blocks)], 0.1 / blocks) if blocks > 1 else []
-    cut = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="place", outputCol="block")
+    # The bucketizer wants at least one cut, so that few documents may be in two blocks.
+    cut = Bucketizer(splits=[-math.inf, *(sorted(set(cuts)) or [0.0]), math.inf], inputCol="place", outputCol="block")
     rows = cut.transform(rows.withColumn("place", F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)))).drop("place")
     order = Window.orderBy("block")
     firsts = rows.groupBy("block").agg(F.max("doc_id").alias("first")).select(
