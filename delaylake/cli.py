@@ -4,7 +4,7 @@
     python -m delaylake run station_gold --data s3a://bucket/landed --out s3a://bucket/reports/gold
     python -m delaylake run retrain_station_model --data /landed --run-ts 2026-03-31T02:00:00
     spark-submit --py-files delaylake.zip -m delaylake run refresh_lake --data /landed --show 20
-    python -m delaylake refresh --lake /lake --landing /landing
+    python -m delaylake refresh --lake /lake --landing /landing --new-only
     python -m delaylake refresh-feeds --lake /lake --landing /feeds
     python -m delaylake ingest --lake /lake --broker host:9092 --topic stations
     python -m delaylake retrain --lake /lake --model /models/station --run-ts 2026-03-31T02:00:00
@@ -27,6 +27,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from delaylake.plans import feature_jobs, feed_jobs, feed_lake, history_jobs, model_jobs, standing_lake, station_jobs, stream_jobs, warehouse_jobs
+from delaylake.plans.growing_lake import GrowingLake
 from delaylake.plans.retrain import retrain
 from delaylake.plans.station import LakePaths
 from delaylake.sources.layers import read_layer
@@ -68,6 +69,8 @@ def _add_lake_tasks(sub) -> None:
         source.add_argument("--landing", help="folder where the topic's records land as Parquet files")
         source.add_argument("--broker", help="Kafka bootstrap servers")
         task.add_argument("--topic", help="topic to subscribe to, with --broker")
+        if name == "refresh":
+            task.add_argument("--new-only", action="store_true", help="read and write only what new messages touch; for a new lake or one begun so")
         if name == "ingest":
             task.add_argument("--compact-minutes", type=float, help="merge bronze's small files this often; for a new lake or one begun so")
     feeds = sub.add_parser("refresh-feeds", help="take in new feed files, bring the route-hour features up to date")
@@ -98,7 +101,7 @@ def _run_lake_task(spark, args: argparse.Namespace) -> None:
         elif args.command == "ingest":
             standing_lake.ingest(spark, source, args.lake).awaitTermination()
         else:
-            result = standing_lake.refresh(spark, source, args.lake)
+            result = GrowingLake(spark, args.lake).refresh(source) if args.new_only else standing_lake.refresh(spark, source, args.lake)
             result.report.show(truncate=False)
             result.changes.show(truncate=False)
 
