@@ -39,7 +39,7 @@ def _products(vectors: DataFrame) -> np.ndarray:
     return RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix().toArray()
 
 
-def _solve(within: np.ndarray, total: np.ndarray) -> np.ndarray:
+def solve_terms(within: np.ndarray, total: np.ndarray) -> np.ndarray:
     """Estimates of all terms but the last, which is the label. A term that never varies within a level gets zero."""
     size = np.diag(within)[:-1]
     varies = np.flatnonzero(size > 1e-12 * np.diag(total)[:-1])
@@ -96,7 +96,7 @@ def _fit(rows: DataFrame, numbers: list[tuple[str, str]], categorical: list[str]
         "level", vector_to_array("found.mean").alias("mean"), F.sqrt("found.count").alias("weight"))
     weighted = means.select(array_to_vector(F.transform("mean", lambda x: x * F.col("weight"))).alias("terms"))
     total = _products(rows.select("terms"))
-    estimates = _solve(total - _products(weighted), total).tolist()
+    estimates = solve_terms(total - _products(weighted), total).tolist()
     rest = F.zip_with("mean", F.array(*[F.lit(-x) for x in estimates], F.lit(1.0)), lambda x, y: x * y)
     effects = means.select("level", F.aggregate(rest, F.lit(0.0), lambda x, y: x + y).alias("effect"))
     base = effects.agg(F.min(F.struct("level", "effect")).alias("base")).first()["base"]

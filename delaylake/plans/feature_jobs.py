@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylake.operators import delay_forecast, formula_model
+from delaylake.operators import delay_forecast, formula_model, rolling_model
 from delaylake.operators.models import fill_missing
 from delaylake.plans.feed_jobs import build_route_hour_features
 from delaylake.plans.workspace import run_folder
@@ -108,6 +108,16 @@ def forecast_route_delays(spark: SparkSession, data_dir: str, first_date: str =
     return forecasts
 
 
+def rolling_route_hour_model(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """How the route-hour model changes over time: its terms and error for each day, trained on the last ``days`` days.
+
+    Rows are summed up once for each day and kept; all windows are fitted from these sums.
+    """
+    path = f"{run_folder(spark, 'rolling-route-hour')}/daily_sums"
+    rolling_model.save_daily_sums(_history(spark, data_dir), path)
+    return rolling_model.fit_windows(rolling_model.load_daily_sums(spark, path), days)
+
+
 # --- The same results in DuckDB SQL over the raw tables -------------------------------------
 
 FILL_MISSING_FEATURES_SQL = """

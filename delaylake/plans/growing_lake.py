@@ -21,7 +21,7 @@ from delaylake.plans.standing_lake import StandingRefresh
 from delaylake.plans.station import SILVER_RULES
 from delaylake.sinks.layers import overwrite_layer
 from delaylake.sources.event_stream import read_event_stream
-from delaylake.sources.layers import BRONZE_SCHEMA
+from delaylake.sources.layers import BRONZE_SCHEMA, matching_paths
 
 #: What makes two events copies; the event time follows from the timestamp.
 EVENT = ["station", "delay_minutes", "timestamp"]
@@ -48,14 +48,9 @@ class GrowingLake:
         self.spark, self.root = spark, root.rstrip("/")
         self.silver_path, self.sums_path = f"{self.root}/silver_days", f"{self.root}/gold_sums"
 
-    def _found(self, pattern: str) -> list[str]:
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-        statuses = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
-        return [s.getPath().toString() for s in statuses]
-
     def last_step(self) -> int:
         """The last complete step; -1 for a new lake."""
-        done = self._found(f"{self.sums_path}/step=*/_SUCCESS")
+        done = matching_paths(self.spark, f"{self.sums_path}/step=*/_SUCCESS")
         return max((int(p.split("/")[-2].removeprefix("step=")) for p in done), default=-1)
 
     def _silver(self, folders: list[str]) -> DataFrame:
@@ -65,11 +60,11 @@ class GrowingLake:
 
     def silver(self) -> DataFrame:
         """Every event once, as of the last complete step."""
-        return self._silver(self._found(f"{self.silver_path}/day=*")).where(F.col("step") <= self.last_step()).select(*BRONZE_COLUMNS)
+        return self._silver(matching_paths(self.spark, f"{self.silver_path}/day=*")).where(F.col("step") <= self.last_step()).select(*BRONZE_COLUMNS)
 
     def new_events(self, after: int, upto: int) -> DataFrame:
         """The events that the steps behind ``after`` and up to ``upto`` added; only their files are listed and read."""
-        folders = [f for step in range(after + 1, upto + 1) for f in self._found(f"{self.silver_path}/day=*/step={step}")]
+        folders = [f for step in range(after + 1, upto + 1) for f in matching_paths(self.spark, f"{self.silver_path}/day=*/step={step}")]
         return self._silver(folders).select(*BRONZE_COLUMNS)
 
     def _sums(self, step: int) -> DataFrame:
@@ -87,7 +82,7 @@ class GrowingLake:
         arrived = events.select(*BRONZE_COLUMNS).dropDuplicates(EVENT).withColumn("day", event_day()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             days = [row.day for row in arrived.select("day").distinct().collect()]  # bounded by the dates above
-            touched = [f for day in days for f in self._found(f"{self.silver_path}/day={day}")]
+            touched = [f for day in days for f in matching_paths(self.spark, f"{self.silver_path}/day={day}")]
             known = self._silver(touched).where(F.col("step") < step).select("day", *EVENT)
             # Rebalancing by day gives each day few files of a good size, and a day with most events several tasks.
             new = arrived.join(known, ["day", *EVENT], "left_anti").withColumn("step", F.lit(step)).hint("rebalance", "day")

@@ -33,6 +33,13 @@ class BatchFolder:
         return f"{self.first}-{self.last}-{self.version}"
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a pattern like ``/lake/day=*`` finds."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    statuses = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [s.getPath().toString() for s in statuses]
+
+
 def batch_folders(spark: SparkSession, path: str, complete: bool = True) -> list[BatchFolder]:
     """The folders of a layer that can be compacted; unless told otherwise, only those written to the end."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCHES}/*-*-*" + ("/_SUCCESS" if complete else ""))

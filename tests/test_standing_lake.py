@@ -82,6 +82,18 @@ def test_live_delays_across_a_restart(spark, tmp_path):
     assert drain() == {("A", "1970-01-01"): (5.0, 2), ("A", "1970-01-02"): (4.0, 1)}
 
 
+def test_live_delays_open_few_folders(spark, tmp_path):
+    landing, days, checkpoint = (str(tmp_path / n) for n in ("landing", "days", "checkpoint"))
+    for k in range(7):
+        source = land(spark, landing, [("A", k, DAY * (k % 2) + k), (f"S{k}", k, 1.0)])
+    raw = stream_jobs.read_event_stream(spark, source | {"maxFilesPerTrigger": "1"})
+    live_station_delays(raw, days, checkpoint, {"availableNow": True}, whole_every=3).awaitTermination()
+    found = read_live_delays(spark, days)
+    assert {f.split("batch=")[1].split("/")[0] for f in found.inputFiles()} == {"5", "6"}
+    assert sorted(spark_rows(found.selectExpr("station", "unix_date(event_day)", "avg_delay", "num_events"))) == [
+        ("A", 0, 3.0, 4), ("A", 1, 3.0, 3), *[(f"S{k}", 0, float(k), 1) for k in range(7)]]
+
+
 @pytest.mark.parametrize("job, sql", [
     (station_jobs.station_spellings, station_jobs.STATION_SPELLINGS_SQL),
     (station_jobs.ingest_health_by_day, station_jobs.INGEST_HEALTH_BY_DAY_SQL),
