@@ -295,6 +295,27 @@ def test_raw_feed_files_as_a_stream(spark, tmp_path):
     assert got == [("a", 3), ("b", -4)]
 
 
+def test_many_raw_files_need_few_tasks(spark, tmp_path):
+    from delaylake.plans import feed_lake
+
+    folder = tmp_path / "landing" / "trip_updates"
+    folder.mkdir(parents=True)
+    for k in range(300):
+        (folder / f"{k}.pb").write_bytes(_feed([_tu(f"e{k}", [("P", k + 1, None)])]))
+    jobs = spark.sparkContext._jsc.sc().statusStore().jobsList
+    last = max((job.jobId() for job in _each(jobs(None))), default=-1)
+    settings = spark.conf.getAll
+    found = feed_lake.refresh(spark, str(tmp_path / "landing"), str(tmp_path / "lake"))
+    assert found.report.first()["files"] == found.report.first()["events"] == 300
+    assert found.features.groupBy().sum("tu_events").first()[0] == 300
+    assert max(job.numTasks() for job in _each(jobs(None)) if job.jobId() > last) <= 100
+    assert spark.conf.getAll == settings
+
+
+def _each(found):
+    return [found.apply(i) for i in range(found.size())]
+
+
 @pytest.mark.parametrize("body, whole", [
     ('{"station": "A", "delay_minutes": 1, "timestamp": 1.0}', True),
     ('{"station": "A}", "delay_minutes": 1, "timestamp": 1.0, "more": {"a": {}}}', True),
